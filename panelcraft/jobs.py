@@ -9,10 +9,19 @@ stream checkpoints keep them under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelcraft.operators import eval_log as E
 from panelcraft.operators import labels as L
+from panelcraft.operators import metrics as M
+from panelcraft.operators import predictions as P
+from panelcraft.operators import sampling as SM
+from panelcraft.operators import statements as ST
 from panelcraft.plans import customer_features as CF
+from panelcraft.plans import features as FE
+from panelcraft.session import work_dir
 from panelcraft.sources import readers as R
+from panelcraft.sources import sinks
 
 
 def table(data_dir: str, name: str) -> str:
@@ -75,3 +84,168 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with statements but no label, or a label but no statements."""
     stmts, spec = train_statements(spark, data_dir)
     return L.label_coverage(stmts.select(spec.key), labels(spark, data_dir))
+
+
+# ---- statement-level checks and views -------------------------------------
+
+statement_positions = _train(ST.positions_of)
+quantize_statements = _train(ST.quantize_statements)
+statement_calendar = _train(ST.statement_calendar)
+late_statements = _train(ST.late_statements)
+customer_codes = _train(ST.customer_codes)
+
+
+def validate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements failing validation; failing raw rows go to a quarantine table."""
+    stmts, spec = train_statements(spark, data_dir)
+    sinks.write_versioned(ST.quarantine_rows(stmts, spec),
+                          work_dir(spark, "quarantine", "train_statements"))
+    return ST.validate_statements(stmts, spec)
+
+
+def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statement column with its role in feature building."""
+    stmts, spec = train_statements(spark, data_dir)
+    return ST.feature_roles(spark, stmts.schema, spec)
+
+
+# ---- prediction files ------------------------------------------------------
+
+def prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.read_prediction_files(spark, table(data_dir, "prediction_files"))
+
+
+def submission_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.read_submission_template(spark, table(data_dir, "sample_submission"))
+
+
+def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prediction file: repeats, missing and unexpected customers, bad values."""
+    stmts, spec = train_statements(spark, data_dir)
+    return P.prediction_coverage(prediction_files(spark, data_dir), stmts.select(spec.key),
+                                 submission_template(spark, data_dir))
+
+
+def aligned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four test prediction files side by side, matched by customer."""
+    return P.aligned_predictions(submission_template(spark, data_dir),
+                                 prediction_files(spark, data_dir))
+
+
+def blend_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-weight blend of the four test prediction files, written as CSV."""
+    out = P.blend(aligned_predictions(spark, data_dir))
+    sinks.write_csv(out, work_dir(spark, "submission"))
+    return out
+
+
+def _oof_scored(spark, data_dir):
+    return P.out_of_fold_scored(prediction_files(spark, data_dir), labels(spark, data_dir))
+
+
+def lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked out-of-fold predictions with running weight and positive shares."""
+    curve = M.lorenz_curve(_oof_scored(spark, data_dir), [P.FILE])
+    return curve.select(P.FILE, "customer_ID", "rank", "target", "weight", "cum_weight",
+                        "cum_positives", "weight_share", "positive_share")
+
+
+def _metrics(spark, data_dir):
+    return M.rank_metrics(M.lorenz_curve(_oof_scored(spark, data_dir), [P.FILE]), [P.FILE])
+
+
+def top_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of defaulters in the top 4% of weight, per out-of-fold file."""
+    return _metrics(spark, data_dir).select(P.FILE, "top_capture")
+
+
+def weighted_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised weighted Gini, per out-of-fold file."""
+    return _metrics(spark, data_dir).select(P.FILE, "gini")
+
+
+def rank_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Competition rank score, per out-of-fold file."""
+    return _metrics(spark, data_dir)
+
+
+def rank_score_fast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank score with the closed-form Gini maximum, per out-of-fold file."""
+    return M.rank_score_fast(M.lorenz_curve(_oof_scored(spark, data_dir), [P.FILE]), [P.FILE])
+
+
+def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean binary cross-entropy, per out-of-fold file."""
+    return M.log_loss(_oof_scored(spark, data_dir), [P.FILE])
+
+
+# ---- customer samples and folds --------------------------------------------
+
+def sample_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded sample of 2,000 labelled customers for a quick debug run."""
+    return SM.sample_customers(labels(spark, data_dir))
+
+
+def labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    stmts, spec = train_statements(spark, data_dir)
+    keys = stmts.where(F.col(spec.key).isNotNull()).select(spec.key).distinct()
+    return labels(spark, data_dir).join(keys, spec.key)
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five shuffled folds of the labelled customers, keeping the class ratio."""
+    return SM.stratified_folds(labelled_customers(spark, data_dir))
+
+
+# ---- training logs -------------------------------------------------------
+
+def _series(spark, data_dir):
+    return E.validation_series(R.read_eval_history(spark, table(data_dir, "eval_history")))
+
+
+def best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early stopping with patience 600 on each validation rank-score series."""
+    return E.early_stopping(_series(spark, data_dir))
+
+
+def checkpoint_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds whose model would be saved as a new high-scoring checkpoint."""
+    return E.checkpoint_selection(_series(spark, data_dir))
+
+
+def cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the mean over folds of each fold's validation score."""
+    return E.cv_score(_series(spark, data_dir))
+
+
+# ---- feature tables ----------------------------------------------------------
+
+def train_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, store and reload the wide labelled training feature table."""
+    stmts, spec = train_statements(spark, data_dir)
+    wide = FE.build_features(stmts, spec, labels(spark, data_dir))
+    return FE.write_features(wide, work_dir(spark, "features", "train"))
+
+
+def test_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, store and reload the wide test feature table."""
+    stmts, spec = test_statements(spark, data_dir)
+    return FE.write_features(FE.build_features(stmts, spec),
+                             work_dir(spark, "features", "test"))
+
+
+def build_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One labelled feature row per training customer, in long form."""
+    return FE.long_features(train_feature_table(spark, data_dir))
+
+
+def build_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feature row per test customer, in long form."""
+    return FE.long_features(test_feature_table(spark, data_dir))
+
+
+def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled model inputs, imputed and narrowed, in long form."""
+    matrix = FE.training_matrix(train_feature_table(spark, data_dir))
+    return FE.long_features(matrix).select(
+        "customer_ID", "feature", F.col("value").cast("float").alias("value"), "target")

@@ -32,14 +32,17 @@ def long_values(part: DataFrame, spec: PanelSpec, columns: list[str]) -> DataFra
     """One row per statement and value column: quantized numeric or raw code.
 
     Columns: key, rn, n, dated (the statement has a valid date), feature, x.
+    ``inline`` over one array of (column, value) structs turns a statement
+    into its per-column rows with a single generator.
     """
     cats = [c for c in columns if c in spec.categorical]
     ids = [spec.key, RN, N, "dated"]
-    narrow = part.select(
+    pairs = ", ".join(f"named_struct('{FEATURE}', '{c}', 'raw', CAST(`{c}` AS FLOAT))"
+                      for c in columns)
+    long = part.select(
         spec.key, RN, N,
         statement_date(F.col(spec.date)).isNotNull().alias("dated"),
-        *[F.col(c).cast("float").alias(c) for c in columns])
-    long = narrow.unpivot(ids, list(columns), FEATURE, "raw")
+        F.expr(f"inline(array({pairs}))"))
     is_cat = F.col(FEATURE).isin(cats) if cats else F.lit(False)
     x = F.when(is_cat, F.col("raw").cast("double")).otherwise(quantize(F.col("raw")))
     return long.select(*ids, FEATURE, x.alias(X), is_cat.alias("is_cat"))
