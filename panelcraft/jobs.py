@@ -19,9 +19,13 @@ from panelcraft.operators import sampling as SM
 from panelcraft.operators import statements as ST
 from panelcraft.plans import customer_features as CF
 from panelcraft.plans import features as FE
+from panelcraft.plans import training as TR
 from panelcraft.session import work_dir
 from panelcraft.sources import readers as R
 from panelcraft.sources import sinks
+from panelcraft.streaming import incremental as INC
+from panelcraft.streaming import ingest as ING
+from panelcraft.streaming import summary as SUM
 
 
 def table(data_dir: str, name: str) -> str:
@@ -220,18 +224,31 @@ def cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- feature tables ----------------------------------------------------------
 
-def train_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, store and reload the wide labelled training feature table."""
+def _features_path(spark: SparkSession, data_dir: str, which: str) -> str:
+    return work_dir(spark, "features", TR.fingerprint(data_dir), which)
+
+
+def train_feature_table(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """Build, store and reload the wide labelled training feature table.
+
+    With ``reuse`` the newest committed table built from ``data_dir`` is
+    read instead when there is one, as the trainers do.
+    """
+    path = _features_path(spark, data_dir, "train")
+    if reuse and sinks.latest_version(spark, path):
+        return sinks.read_latest(spark, path)
     stmts, spec = train_statements(spark, data_dir)
     wide = FE.build_features(stmts, spec, labels(spark, data_dir))
-    return FE.write_features(wide, work_dir(spark, "features", "train"))
+    return FE.write_features(wide, path)
 
 
-def test_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def test_feature_table(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
     """Build, store and reload the wide test feature table."""
+    path = _features_path(spark, data_dir, "test")
+    if reuse and sinks.latest_version(spark, path):
+        return sinks.read_latest(spark, path)
     stmts, spec = test_statements(spark, data_dir)
-    return FE.write_features(FE.build_features(stmts, spec),
-                             work_dir(spark, "features", "test"))
+    return FE.write_features(FE.build_features(stmts, spec), path)
 
 
 def build_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,3 +266,126 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = FE.training_matrix(train_feature_table(spark, data_dir))
     return FE.long_features(matrix).select(
         "customer_ID", "feature", F.col("value").cast("float").alias("value"), "target")
+
+
+# ---- cross-validated training and scoring ---------------------------------
+
+# Boosting rounds per fold used by these jobs; the model settings keep the
+# other hyper-parameters of each family (see ``plans.training``).
+TRAINING_ROUNDS = 24
+
+
+def _cv(spark: SparkSession, data_dir: str, settings, model_name: str,
+        sample: bool = False) -> TR.CrossValidation:
+    stmts, spec = train_statements(spark, data_dir)
+    matrix = FE.training_matrix(train_feature_table(spark, data_dir, reuse=True))
+    labelled = matrix.select("customer_ID", "target")
+    if sample:
+        picked = SM.sample_customers(labels(spark, data_dir)).select("customer_ID")
+        labelled = labelled.join(picked, "customer_ID")
+        matrix = matrix.join(picked, "customer_ID")
+    folds = SM.stratified_folds(labelled)
+    features = FE.model_inputs(matrix)
+    tag = "debug" if sample else "full"
+    folder = TR.model_folder(work_dir(spark, "models"), model_name,
+                             TR.fingerprint(data_dir, tag, settings))
+    cv = TR.cross_validate(matrix, folds, features, list(spec.categorical), settings,
+                           model_name, folder)
+    sinks.write_csv(cv.oof.select("customer_ID", "target", "prediction"), f"{folder}/oof")
+    sinks.write_versioned(cv.fold_scores, f"{folder}/fold_scores")
+    sinks.write_versioned(E.checkpoint_selection(E.validation_series(cv.log)),
+                          f"{folder}/checkpoints")
+    return cv
+
+
+def categorical_cv(spark: SparkSession, data_dir: str) -> TR.CrossValidation:
+    return _cv(spark, data_dir, TR.with_rounds(TR.CATEGORICAL_GBT, TRAINING_ROUNDS), "model_a")
+
+
+def numeric_cv(spark: SparkSession, data_dir: str) -> TR.CrossValidation:
+    return _cv(spark, data_dir, TR.with_rounds(TR.NUMERIC_GBT, TRAINING_ROUNDS), "model_b")
+
+
+def train_categorical_gbt_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions of the categorical-split boosted-tree model."""
+    return categorical_cv(spark, data_dir).oof
+
+
+def train_numeric_gbt_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions of the depth-limited model cut at its best round."""
+    return numeric_cv(spark, data_dir).oof
+
+
+def debug_cv_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categorical cross-validation on a seeded 2,000-customer sample."""
+    cv = _cv(spark, data_dir, TR.with_rounds(TR.CATEGORICAL_GBT, TRAINING_ROUNDS),
+             "model_a", sample=True)
+    return cv.oof
+
+
+def staged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, fold and round: train and valid rank score and log loss."""
+    return categorical_cv(spark, data_dir).log.unionByName(numeric_cv(spark, data_dir).log)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold model of both families: split count of every input feature."""
+    parts = []
+    for cv in (categorical_cv(spark, data_dir), numeric_cv(spark, data_dir)):
+        parts.append(TR.split_counts(spark, list(zip(cv.models, cv.meta)), cv.model_name))
+    return parts[0].unionByName(parts[1])
+
+
+def _predict_test(spark: SparkSession, data_dir: str, cv: TR.CrossValidation) -> DataFrame:
+    test = test_feature_table(spark, data_dir, reuse=True)
+    models = TR.load_folds(spark, cv.folder)
+    rows = FE.scoring_matrix(test, models[0][1]["features"])
+    out = TR.fold_average(models, rows)
+    sinks.write_csv(out, f"{cv.folder}/test_predictions")
+    return out
+
+
+def predict_test_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean probability of the five categorical fold models on test customers."""
+    return _predict_test(spark, data_dir, categorical_cv(spark, data_dir))
+
+
+def predict_test_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean probability of the five depth-limited fold models, each at its best round."""
+    return _predict_test(spark, data_dir, numeric_cv(spark, data_dir))
+
+
+# ---- streams -----------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    return work_dir(spark, "streams", TR.fingerprint(data_dir), name)
+
+
+def _train_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ING.statement_stream(spark, data_dir.rstrip("/"), "train_statements.parquet")
+
+
+def stream_statement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the training feed into a clean statement table; long form of it."""
+    paths = ING.StreamPaths(_stream_root(spark, data_dir, "ingest"))
+    ING.ingest(spark, _train_stream(spark, data_dir), paths)
+    return ING.clean_long(ING.clean_table(spark, paths))
+
+
+def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer summary of the training feed, kept by upserts from the stream."""
+    root = _stream_root(spark, data_dir, "summary")
+    SUM.summarize(spark, _train_stream(spark, data_dir), root)
+    return SUM.current_summary(spark, root)
+
+
+def incremental_feature_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training feature table maintained batch by batch from the stream; long form."""
+    root = _stream_root(spark, data_dir, "incremental")
+    INC.maintain(spark, _train_stream(spark, data_dir), labels(spark, data_dir), root)
+    return FE.long_features(INC.current_features(spark, root))
+
+
+def approx_rank_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank score per out-of-fold file from prediction bins, without ranking rows."""
+    return M.approx_rank_metrics(_oof_scored(spark, data_dir), [P.FILE])

@@ -9,7 +9,7 @@ ranking (``ranking.rank_and_running_sums``) and one aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.operators.ranking import rank_and_running_sums
@@ -133,3 +133,52 @@ def auc(scored: DataFrame, target: str = "target", prediction: str = "prediction
     if not row["P"] or not row["Q"]:
         return float("nan")
     return float(row["num"]) / (float(row["P"]) * float(row["Q"]))
+
+
+def approx_rank_metrics(scored: DataFrame, group_cols: list[str], bins: int = 1 << 20,
+                        min_rows: int = 1000, target: str = "target",
+                        prediction: str = "prediction") -> DataFrame:
+    """The rank score from prediction bins instead of a total ranking of rows.
+
+    Predictions in [0, 1] fall into ``bins`` equal-width bins; only the
+    per-(group, bin) class counts are ranked, a table bounded by the bin
+    count whatever the data size.  Inside a bin the rows' order is unknown,
+    so each bin contributes the Gini terms expected under a random order of
+    its positives and negatives, and the 4% cut takes the crossing bin's
+    positives pro rata.  Exact when no two rows share a bin.  Groups with
+    fewer than ``min_rows`` rows or a single class are left out.
+    """
+    c = F.col
+    b = F.least(F.greatest(F.floor(c(prediction).cast("double") * bins), F.lit(0)),
+                F.lit(bins - 1)).cast("long")
+    counts = scored.groupBy(*group_cols, b.alias("_bin")).agg(
+        F.sum(F.when(c(target) == 1, 1).otherwise(0)).cast("double").alias("a"),
+        F.sum(F.when(c(target) == 0, 1).otherwise(0)).cast("double").alias("b"))
+    w = F.lit(float(NEGATIVE_WEIGHT))
+    counts = counts.withColumn("wbin", c("a") + w * c("b"))
+    before = (Window.partitionBy(*group_cols).orderBy(F.desc("_bin"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    binned = counts.select(
+        "*",
+        F.coalesce(F.sum("a").over(before), F.lit(0.0)).alias("CP"),
+        F.coalesce(F.sum("wbin").over(before), F.lit(0.0)).alias("CW"))
+    totals = counts.groupBy(*group_cols).agg(
+        F.sum("a").alias("Pos"), F.sum("b").alias("Neg"), F.sum("wbin").alias("W"))
+    j = binned.join(F.broadcast(totals), group_cols)
+    a, bb, CP, CW = c("a"), c("b"), c("CP"), c("CW")
+    pos_cp = a * CP + a * (a + 1) / 2
+    pos_cw = a * (CW + 1 + (a - 1) / 2 + w / 2 * bb)
+    neg_cp = bb * (CP + a / 2)
+    neg_cw = bb * (CW + w + w / 2 * (bb - 1) + a / 2)
+    term = (pos_cp + w * neg_cp) / c("Pos") - (pos_cw + w * neg_cw) / c("W")
+    cut = F.floor(c("W") / TOP_SHARE_DIVISOR)
+    caught = (F.when(CW + c("wbin") <= cut, a)
+              .when(CW < cut, a * (cut - CW) / c("wbin")).otherwise(F.lit(0.0)))
+    agg = j.groupBy(*group_cols).agg(
+        F.first("Pos").alias("Pos"), F.first("Neg").alias("Neg"), F.first("W").alias("W"),
+        F.sum(term).alias("_g"), F.sum(caught).alias("_top"))
+    g_max = _perfect_gini(c("W"), c("Pos"), c("Neg"))
+    score = (c("_g") / g_max + c("_top") / c("Pos")) / 2
+    return agg.where((c("Pos") + c("Neg") >= min_rows) & (c("Pos") > 0) & (c("Neg") > 0)) \
+        .select(*group_cols, (c("Pos") + c("Neg")).cast("long").alias("customers"),
+                c("Pos").cast("long").alias("positives"), score.alias("score"))

@@ -84,9 +84,9 @@ def statement_calendar(stmts: DataFrame, spec: PanelSpec) -> DataFrame:
                        iso_week(d).cast("int").alias("iso_week"))
 
 
-def late_statements(stmts: DataFrame, spec: PanelSpec,
-                    policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Statements dated before the latest date of the customer's earlier statements.
+def prior_dates(stmts: DataFrame, spec: PanelSpec,
+                policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Each statement's valid date and the latest valid date of earlier statements.
 
     A running maximum over arrival order.  Inside a normal key it is one
     window; a hot key is split into statement-id buckets, each bucket's
@@ -119,7 +119,14 @@ def late_statements(stmts: DataFrame, spec: PanelSpec,
     out = parts[0].select(spec.order, spec.key, "statement_date", "prior_max_date")
     for p in parts[1:]:
         out = out.unionByName(p.select(spec.order, spec.key, "statement_date", "prior_max_date"))
-    return out.where(F.col("statement_date") < F.col("prior_max_date"))
+    return out
+
+
+def late_statements(stmts: DataFrame, spec: PanelSpec,
+                    policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Statements dated strictly before the latest date of earlier statements."""
+    return prior_dates(stmts, spec, policy).where(
+        F.col("statement_date") < F.col("prior_max_date"))
 
 
 def customer_codes(stmts: DataFrame, spec: PanelSpec) -> DataFrame:

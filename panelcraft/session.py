@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: AQE re-plans joins and coalesces
@@ -27,6 +29,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         # setCheckpointDir adds a per-application sub-folder; state that must
         # survive a restart lives beside it, in the folder that was named.
         return str(d).rstrip("/").rsplit("/", 1)[0]
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session with no folder named: give it a fresh one.
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state "
                        "need a shared folder for it")
 
