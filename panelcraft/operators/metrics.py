@@ -78,7 +78,8 @@ def rank_metrics(curve: DataFrame, group_cols: list[str]) -> DataFrame:
         F.first("W").alias("W"),
         F.sum(F.when(c("cum_weight") <= F.floor(c("W") / TOP_SHARE_DIVISOR), c("target"))
               .otherwise(0)).alias("_top"),
-        F.sum(c("weight") * (c("cum_positives") / c("Pos") - c("cum_weight") / c("W")))
+        F.sum(c("weight") * (F.try_divide(c("cum_positives"), c("Pos"))
+                             - F.try_divide(c("cum_weight"), c("W"))))
         .alias("_g"))
     neg = c("customers") - c("positives")
     g_max = _perfect_gini(c("W").cast("double"), c("positives").cast("double"),
@@ -100,9 +101,11 @@ def rank_score_fast(curve: DataFrame, group_cols: list[str]) -> DataFrame:
     c = F.col
     agg = curve.groupBy(*group_cols).agg(
         F.first("rows").alias("rows"), F.first("Pos").alias("Pos"), F.first("W").alias("W"),
-        F.sum(F.when(c("cum_weight") / c("W") <= TOP_SHARE, c("target")).otherwise(0))
+        F.sum(F.when(F.try_divide(c("cum_weight"), c("W")) <= TOP_SHARE, c("target"))
+              .otherwise(0))
         .alias("_top"),
-        F.sum(c("weight") * (c("cum_positives") / c("Pos") - c("cum_weight") / c("W")))
+        F.sum(c("weight") * (F.try_divide(c("cum_positives"), c("Pos"))
+                             - F.try_divide(c("cum_weight"), c("W"))))
         .alias("_g"))
     neg = (c("rows") - c("Pos")).cast("double")
     g_max = 10.0 * neg * (c("W") - 19.0) / c("W")
@@ -170,10 +173,11 @@ def approx_rank_metrics(scored: DataFrame, group_cols: list[str], bins: int = 1
     pos_cw = a * (CW + 1 + (a - 1) / 2 + w / 2 * bb)
     neg_cp = bb * (CP + a / 2)
     neg_cw = bb * (CW + w + w / 2 * (bb - 1) + a / 2)
-    term = (pos_cp + w * neg_cp) / c("Pos") - (pos_cw + w * neg_cw) / c("W")
+    term = (F.try_divide(pos_cp + w * neg_cp, c("Pos"))
+            - F.try_divide(pos_cw + w * neg_cw, c("W")))
     cut = F.floor(c("W") / TOP_SHARE_DIVISOR)
     caught = (F.when(CW + c("wbin") <= cut, a)
-              .when(CW < cut, a * (cut - CW) / c("wbin")).otherwise(F.lit(0.0)))
+              .when(CW < cut, F.try_divide(a * (cut - CW), c("wbin"))).otherwise(F.lit(0.0)))
     agg = j.groupBy(*group_cols).agg(
         F.first("Pos").alias("Pos"), F.first("Neg").alias("Neg"), F.first("W").alias("W"),
         F.sum(term).alias("_g"), F.sum(caught).alias("_top"))
