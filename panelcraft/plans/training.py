@@ -131,8 +131,8 @@ def predict(model: PipelineModel, df: DataFrame, rounds: int | None = None) -> D
     """``df`` with a ``prediction`` probability from the first ``rounds`` trees."""
     if rounds is None or rounds >= len(gbt_of(model).trees):
         scored = model.transform(df)
-        return scored.withColumn("prediction", vector_to_array("probability")[1]) \
-            .drop("features", "rawPrediction", "probability")
+        return scored.select(*df.columns,
+                             vector_to_array("probability")[1].alias("prediction"))
     staged, names = staged_margins(model, df, rounds)
     return staged.withColumn("prediction", probability_from_margin(F.col(names[-1]))) \
         .select(*df.columns, "prediction")

@@ -1,15 +1,13 @@
 """Per-customer statement summary kept current by upserts from the stream.
 
-Each micro-batch (already free of replays, see ``ingest.deduplicated``) is
-summarised per customer with partial-aggregating group-bys, then merged with
-the summary committed by the previous batch through one full outer join on
-the key, and committed as that batch's summary.  A rerun of a batch merges
-into the same previous summary, so a restart never double counts.
-
-Late statements are counted against the latest date seen so far: the
-previous summary's ``last_date`` and, inside the batch, the running maximum
-of earlier statements (``statements.prior_dates``, which splits hot keys).
-Batches are taken to arrive in statement-id order, as a feed does.
+Each micro-batch (already free of replays: a stateful ``dropDuplicates``)
+appends its statements' narrow columns to a statement store.  The customers
+the batch touches are then summarised again from all of their statements so
+far -- so the result is exact whatever order rows arrive in and however they
+fall into batches -- and upserted into the summary committed by the
+previous batch: their rows are replaced, new customers inserted, the rest
+kept.  A rerun of a batch upserts into the same previous summary, so a
+restart never double counts.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ from pyspark.sql import types as T
 from panelcraft.functions.dates import statement_date
 from panelcraft.functions.numeric import quantize
 from panelcraft.operators.statements import prior_dates
+from panelcraft.sources.schemas import statement_schema
 from panelcraft.spec import PRESET, PanelSpec
 from panelcraft.streaming import batches
 
@@ -36,9 +35,16 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def batch_summary(rows: DataFrame, previous: DataFrame, spec: PanelSpec = PRESET) -> DataFrame:
-    """Summary of one batch's statements, late counts taken against ``previous``."""
-    rows = rows.where(F.col(spec.key).isNotNull())
+NARROW = ("statement_id", "customer_ID", "S_2", "P_2")
+
+
+def customer_summary(rows: DataFrame, spec: PanelSpec = PRESET) -> DataFrame:
+    """The summary of every customer in ``rows`` from those rows alone.
+
+    Counts and extremes are partial-aggregating group-bys; late statements
+    come from ``statements.prior_dates``, which splits hot keys.
+    """
+    rows = rows.where(F.col(spec.key).isNotNull()).dropDuplicates([spec.order])
     d = statement_date(F.col(spec.date))
     counts = rows.groupBy(spec.key).agg(
         F.count(F.lit(1)).alias("statements"),
@@ -46,47 +52,32 @@ def batch_summary(rows: DataFrame, previous: DataFrame, spec: PanelSpec = PRESET
         F.min(d).alias("first_date"), F.max(d).alias("last_date"),
         F.max(spec.order).alias("last_statement_id"),
         F.max_by(quantize(F.col("P_2")), F.col(spec.order)).alias("latest_P_2"))
-    seen = previous.select(spec.key, F.col("last_date").alias("_seen"))
-    late = (prior_dates(rows, spec).join(seen, spec.key, "left")
-            .where(F.col("statement_date") < F.greatest("prior_max_date", "_seen"))
+    late = (prior_dates(rows, spec).where(F.col("statement_date") < F.col("prior_max_date"))
             .groupBy(spec.key).agg(F.count(F.lit(1)).alias("late_statements")))
-    return counts.join(late, spec.key, "left").fillna(0, ["late_statements"])
-
-
-def merge(previous: DataFrame, batch: DataFrame, key: str = "customer_ID") -> DataFrame:
-    """Upsert: customers of the batch are updated or inserted, others kept."""
-    o, n = previous.alias("o"), batch.alias("n")
-    joined = o.join(n, F.col(f"o.{key}") == F.col(f"n.{key}"), "full_outer")
-
-    def add(c):
-        return (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0)))
-    newer = F.col(f"n.last_statement_id").isNotNull() & (
-        F.col(f"o.last_statement_id").isNull()
-        | (F.col("n.last_statement_id") > F.col("o.last_statement_id")))
-    return joined.select(
-        F.coalesce(F.col(f"o.{key}"), F.col(f"n.{key}")).alias(key),
-        add("statements").cast("long").alias("statements"),
-        add("dated_statements").cast("long").alias("dated_statements"),
-        F.least("o.first_date", "n.first_date").alias("first_date"),
-        F.greatest("o.last_date", "n.last_date").alias("last_date"),
-        F.greatest("o.last_statement_id", "n.last_statement_id").alias("last_statement_id"),
-        F.when(newer, F.col("n.latest_P_2")).otherwise(F.col("o.latest_P_2")).alias("latest_P_2"),
-        add("late_statements").cast("long").alias("late_statements"))
+    return counts.join(late, spec.key, "left").fillna(0, ["late_statements"]).select(
+        *SUMMARY_SCHEMA.fieldNames())
+
+
+def upsert(previous: DataFrame, changed: DataFrame, key: str = "customer_ID") -> DataFrame:
+    """Rows of ``changed`` replace or add to ``previous`` by key."""
+    return previous.join(changed.select(key), key, "left_anti").unionByName(changed)
 
 
 def summarize(spark: SparkSession, stream: DataFrame, root: str,
               spec: PanelSpec = PRESET) -> None:
     """Run the summary stream over everything available, then stop."""
-    path = f"{root}/summary"
+    path, store = f"{root}/summary", f"{root}/statements"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batches.write_batch(batch.select(*NARROW).where(F.col(spec.key).isNotNull()),
+                            store, batch_id)
+        so_far = batches.read_batches(spark, store, _narrow_schema(spec), upto=batch_id)
+        touched = batches.read_batch(spark, store, batch_id).select(spec.key).distinct()
+        recomputed = customer_summary(so_far.join(touched, spec.key, "left_semi"), spec)
         before = batches.latest_batch_before(spark, path, batch_id)
         previous = (batches.read_batch(spark, path, before) if before is not None
                     else spark.createDataFrame([], SUMMARY_SCHEMA))
-        batch.persist()
-        merged = merge(previous, batch_summary(batch, previous, spec), spec.key)
-        batches.write_batch(merged, path, batch_id)
-        batch.unpersist()
+        batches.write_batch(upsert(previous, recomputed, spec.key), path, batch_id)
 
     query = (stream.dropDuplicates([spec.order]).writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{root}/_checkpoint")
@@ -94,6 +85,11 @@ def summarize(spark: SparkSession, stream: DataFrame, root: str,
     query.awaitTermination()
 
 
+def _narrow_schema(spec: PanelSpec) -> T.StructType:
+    full = statement_schema(spec)
+    return T.StructType([full[c] for c in NARROW])
+
+
 def current_summary(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/summary"
     done = batches.committed_batches(spark, path)
