@@ -96,7 +96,7 @@ def latest_statements(stmts, spec, policy=DEFAULT_POLICY):
 
 def categorical_stats(stmts, spec, policy=DEFAULT_POLICY):
     """Count, distinct count, standard deviation and first code of each categorical."""
-    columns = list(spec.categorical)
+    columns = spec.in_schema_order(spec.categorical)
     panel = positioned(stmts, spec, columns, policy)
 
     def per_part(part):
@@ -113,7 +113,7 @@ def categorical_stats(stmts, spec, policy=DEFAULT_POLICY):
 
 def categorical_means(stmts, spec, policy=DEFAULT_POLICY):
     """Mean code of each averaged categorical column."""
-    columns = list(spec.averaged_categorical)
+    columns = spec.in_schema_order(spec.averaged_categorical)
     panel = positioned(stmts, spec, columns, policy)
     return panel.per_customer(lambda part: PS.pivot_feature(
         PS.per_feature(part, spec, columns), spec, "mean", columns, lambda c: f"{c}_mean"))

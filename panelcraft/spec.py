@@ -62,6 +62,8 @@ class PanelSpec:
     # Filled by ``bind``: every value column of the bound schema, in schema
     # order, that is not a key, order, date, categorical or dropped column.
     numeric: tuple[str, ...] = field(default=())
+    # Filled by ``bind``: the bound schema's column names, in order.
+    columns: tuple[str, ...] = field(default=())
 
     @property
     def family(self) -> tuple[str, ...]:
@@ -123,7 +125,15 @@ class PanelSpec:
         if problems:
             raise ValueError("statement schema does not fit the panel spec: "
                              + "; ".join(problems))
-        return PanelSpec(**{**self.__dict__, "numeric": tuple(numeric)})
+        return PanelSpec(**{**self.__dict__, "numeric": tuple(numeric),
+                            "columns": tuple(names)})
+
+    def in_schema_order(self, cols) -> list[str]:
+        """``cols`` in the order of the bound schema (given order if unbound)."""
+        if not self.columns:
+            return list(cols)
+        wanted = set(cols)
+        return [c for c in self.columns if c in wanted]
 
     @property
     def value_columns(self) -> tuple[str, ...]:
