@@ -106,20 +106,54 @@ def featurize(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out
 
 
-def staged_margins(model: PipelineModel, df: DataFrame, rounds: int | None = None,
-                   prefix: str = "_m") -> tuple[DataFrame, list[str]]:
-    """Add the margin after each of the first ``rounds`` trees as ``{prefix}{i}``."""
+def _vector_rows(model: PipelineModel, df: DataFrame, keep: list[str],
+                 vector: str = "features") -> DataFrame:
+    """``keep`` columns of ``df`` and the model's assembled input vector.
+
+    The trees only read the vector, so everything else (the raw feature
+    columns, category indexes) is dropped before the per-tree projections:
+    the chain of tree transforms then plans over a handful of columns.
+    """
+    return featurize(model, df).select(*keep, F.col("features").alias(vector))
+
+
+def _add_margins(model: PipelineModel, rows: DataFrame, vector: str, rounds: int,
+                 prefix: str, keep_all: bool) -> tuple[DataFrame, list[str]]:
+    """Add the running margin after each of the first ``rounds`` trees.
+
+    With ``keep_all`` every round's margin stays as ``{prefix}{i}``;
+    otherwise only the last one does.
+    """
     gbt = gbt_of(model)
     trees, weights = gbt.trees, gbt.treeWeights
-    rounds = len(trees) if rounds is None else min(rounds, len(trees))
-    out = featurize(model, df)
-    names = []
+    base = [c for c in rows.columns]
+    out, names = rows, []
+    tree_col = f"{prefix}tree"
     for i in range(rounds):
-        out = trees[i].copy().setPredictionCol(f"_t{i}").transform(out)
-        term = F.lit(float(weights[i])) * F.col(f"_t{i}")
-        out = out.withColumn(f"{prefix}{i}", term if i == 0 else F.col(names[-1]) + term)
-        names.append(f"{prefix}{i}")
-    return out, names
+        out = (trees[i].copy().setFeaturesCol(vector).setPredictionCol(tree_col)
+               .transform(out))
+        term = F.lit(float(weights[i])) * F.col(tree_col)
+        margin = (term if i == 0 else F.col(names[-1]) + term).alias(f"{prefix}{i}")
+        carried = names if keep_all else []
+        out = out.select(*base, *carried, margin)
+        names = [*carried, f"{prefix}{i}"]
+    return out, names if keep_all else names[-1:]
+
+
+def staged_margins(model: PipelineModel, df: DataFrame, rounds: int | None = None,
+                   prefix: str = "_m", keep: list[str] | None = None
+                   ) -> tuple[DataFrame, list[str]]:
+    """``keep`` columns (default: all of ``df``) and the margin after each round.
+
+    The margin after round ``i`` is the running weighted sum of the first
+    ``i + 1`` trees' outputs, as ``{prefix}{i}``.
+    """
+    n = len(gbt_of(model).trees)
+    rounds = n if rounds is None else min(rounds, n)
+    keep = list(df.columns) if keep is None else list(keep)
+    rows = _vector_rows(model, df, keep, f"{prefix}vec")
+    out, names = _add_margins(model, rows, f"{prefix}vec", rounds, prefix, keep_all=True)
+    return out.drop(f"{prefix}vec"), names
 
 
 def probability_from_margin(margin) -> F.Column:
@@ -127,15 +161,20 @@ def probability_from_margin(margin) -> F.Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
 
 
-def predict(model: PipelineModel, df: DataFrame, rounds: int | None = None) -> DataFrame:
-    """``df`` with a ``prediction`` probability from the first ``rounds`` trees."""
+def predict(model: PipelineModel, df: DataFrame, rounds: int | None = None,
+            keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns (default: all of ``df``) and a ``prediction`` probability.
+
+    With ``rounds`` below the model's tree count only the first ``rounds``
+    trees are used (a model cut at its best round).
+    """
+    keep = list(df.columns) if keep is None else list(keep)
     if rounds is None or rounds >= len(gbt_of(model).trees):
         scored = model.transform(df)
-        return scored.select(*df.columns,
-                             vector_to_array("probability")[1].alias("prediction"))
-    staged, names = staged_margins(model, df, rounds)
-    return staged.withColumn("prediction", probability_from_margin(F.col(names[-1]))) \
-        .select(*df.columns, "prediction")
+        return scored.select(*keep, vector_to_array("probability")[1].alias("prediction"))
+    rows = _vector_rows(model, df, keep, "_vec")
+    out, names = _add_margins(model, rows, "_vec", rounds, "_m", keep_all=False)
+    return out.select(*keep, probability_from_margin(F.col(names[-1])).alias("prediction"))
 
 
 # ---- model storage --------------------------------------------------------
@@ -195,7 +234,7 @@ def _staged_log(model_name: str, fold: int, model: PipelineModel, data: DataFram
     """Rank score and log loss per round on the fold's train and valid rows."""
     rows = data.select(KEY, TARGET, FOLD, *features).withColumn(
         "dataset", F.when(F.col(FOLD) == fold, F.lit("valid")).otherwise(F.lit("train")))
-    staged, names = staged_margins(model, rows)
+    staged, names = staged_margins(model, rows, keep=[KEY, TARGET, "dataset"])
     arr = F.array(*[F.col(n) for n in names])
     long = staged.select(KEY, TARGET, "dataset", F.posexplode(arr).alias("iteration", "m"))
     long = long.select(KEY, TARGET, "dataset", "iteration",
@@ -248,7 +287,7 @@ def cross_validate(matrix: DataFrame, folds: DataFrame, features: list[str],
             model, meta = found
             log = sinks.read_latest(spark, f"{folder}/fold={k}/log")
         valid = data.where(F.col(FOLD) == k).select(KEY, TARGET, FOLD, *features)
-        oofs.append(predict(model, valid, meta["best_rounds"])
+        oofs.append(predict(model, valid, meta["best_rounds"], keep=[KEY, TARGET, FOLD])
                     .select(KEY, F.col(TARGET).cast("tinyint").alias(TARGET),
                             F.col(FOLD).cast("int").alias(FOLD), "prediction"))
         models.append(model)
@@ -278,16 +317,34 @@ def load_folds(spark: SparkSession, folder: str, n_folds: int = 5):
 def fold_average(models_meta, rows: DataFrame) -> DataFrame:
     """Mean over fold models of each model's probability (cut at its best round).
 
-    Each fold model adds one column to the same rows, so averaging needs no
-    join and no shuffle.
+    Every fold model adds one column to the same rows, so averaging needs no
+    join and no shuffle.  Each model's input vector is assembled first (fold
+    models with the same plain assembler share one vector), then the rows are
+    narrowed to the key and the vectors before the trees are applied.
     """
-    out = rows
+    out, vectors, shared = rows, [], {}
+    for i, (model, _) in enumerate(models_meta):
+        stages = model.stages[:-1]
+        plain = len(stages) == 1 and isinstance(stages[0], VectorAssembler)
+        signature = tuple(stages[0].getInputCols()) if plain else None
+        if signature is not None and signature in shared:
+            vectors.append(shared[signature])
+            continue
+        out = featurize(model, out).select(*rows.columns, *dict.fromkeys(vectors),
+                                           F.col("features").alias(f"_v{i}"))
+        vectors.append(f"_v{i}")
+        if signature is not None:
+            shared[signature] = f"_v{i}"
+    out = out.select(KEY, *dict.fromkeys(vectors))
     names = []
     for i, (model, meta) in enumerate(models_meta):
-        scored = predict(model, out, meta.get("best_rounds"))
-        out = scored.withColumnRenamed("prediction", f"_p{i}")
-        names.append(f"_p{i}")
-    mean = sum((F.col(n) for n in names), F.lit(0.0)) / F.lit(float(len(names)))
+        n = len(gbt_of(model).trees)
+        best = meta.get("best_rounds")
+        rounds = n if best is None else min(best, n)
+        out, last = _add_margins(model, out, vectors[i], rounds, f"_p{i}_", keep_all=False)
+        names.append(last[-1])
+    mean = sum((probability_from_margin(F.col(n)) for n in names), F.lit(0.0)) \
+        / F.lit(float(len(names)))
     return out.select(KEY, mean.alias("prediction"))
 
 
