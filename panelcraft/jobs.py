@@ -338,7 +338,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predict_test(spark: SparkSession, data_dir: str, cv: TR.CrossValidation) -> DataFrame:
     test = test_feature_table(spark, data_dir, reuse=True)
-    models = TR.load_folds(spark, cv.folder)
+    models = list(zip(cv.models, cv.meta))
     rows = FE.scoring_matrix(test, models[0][1]["features"])
     out = TR.fold_average(models, rows)
     sinks.write_csv(out, f"{cv.folder}/test_predictions")

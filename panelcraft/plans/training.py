@@ -258,14 +258,19 @@ def cross_validate(matrix: DataFrame, folds: DataFrame, features: list[str],
     """Fit one model per fold on the other folds and score the held-out fold.
 
     ``matrix`` is the imputed training matrix (key, target, features) and
-    ``folds`` maps each key to its fold.  The joined input is checkpointed
-    once to the shared checkpoint folder, so every fit and scoring pass
-    reads materialized rows instead of recomputing the feature plan.
+    ``folds`` maps each key to its fold.  The joined input is written once
+    as a table in the model folder (under the shared checkpoint folder), so
+    every fit and scoring pass reads stored rows instead of recomputing the
+    feature plan, and a resumed run reads the stored table.  A written table
+    rather than ``checkpoint()``: the wide rows are computed once, not once
+    to count and again to save.
     """
     spark = matrix.sparkSession
-    data = (matrix.join(folds.select(KEY, FOLD), KEY)
-            .withColumn("label", F.col(TARGET).cast("double"))
-            .checkpoint(eager=True))
+    stored = f"{folder}/input"
+    if sinks.latest_version(spark, stored) is None:
+        sinks.write_versioned(matrix.join(folds.select(KEY, FOLD), KEY)
+                              .withColumn("label", F.col(TARGET).cast("double")), stored)
+    data = sinks.read_latest(spark, stored)
     pipe = _pipeline(features, categorical, settings)
     models, metas, oofs, logs = [], [], [], []
     for k in range(n_folds):
@@ -296,6 +301,9 @@ def cross_validate(matrix: DataFrame, folds: DataFrame, features: list[str],
     oof = oofs[0]
     for o in oofs[1:]:
         oof = oof.unionByName(o)
+    # Scoring the folds ranks these rows in a few jobs, and callers store
+    # them too: materialize once instead of replaying every fold's trees.
+    oof = oof.checkpoint(eager=True)
     log = logs[0]
     for lg in logs[1:]:
         log = log.unionByName(lg)
