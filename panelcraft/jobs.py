@@ -261,6 +261,16 @@ def build_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.long_features(test_feature_table(spark, data_dir))
 
 
+def feature_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric model input: train and test missing share, mean, spread and mean shift.
+
+    A feed change (a column rescaled, emptied or re-coded) shows up here
+    before the test rows are scored with models fitted on training rows.
+    """
+    return FE.feature_drift(train_feature_table(spark, data_dir, reuse=True),
+                            test_feature_table(spark, data_dir, reuse=True))
+
+
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled model inputs, imputed and narrowed, in long form."""
     matrix = FE.training_matrix(train_feature_table(spark, data_dir))
