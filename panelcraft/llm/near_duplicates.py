@@ -2,12 +2,10 @@
 
 Documents are sets of word shingles. In several independent trees, documents
 branch by minwise tokens (the smallest shingle under a random order), so
-similar sets tend to stay together. In every node each member is compared
-with one pivot. Linked members then need no further comparison unless an
-unlinked one is so close that it could link to them; what is left is compared
-exhaustively in small nodes and branches again in large ones. Links count
-only after the full sets confirm them, and a node of any size costs work in
-proportion to its members.
+similar sets tend to stay together. Nodes are compared exhaustively on those
+tokens, which gives clusters of documents that may be alike, and the full
+sets of each cluster decide. In a node too large for one task, the members
+are compared with one pivot; those far enough from it branch again.
 """
 
 from __future__ import annotations
@@ -25,7 +23,8 @@ from panelcraft.llm.storage import key_column, run_folder, stored
 
 TREES = 8
 TOKENS = 32  # minwise tokens per document, shared by the trees' levels
-SMALL_NODE = 32  # members compared exhaustively
+SMALL_NODE = 4096  # members compared exhaustively
+CLUSTER_DOCUMENTS, CLUSTER_SHINGLES = 16_384, 8_000_000  # whose full sets one task compares
 BUNDLE = 128  # members confirmed against one copy of their pivot
 LIKELY = 0.5  # share of equal tokens from which a pair is confirmed on full sets
 
@@ -102,81 +101,151 @@ def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(equal >= LIKELY * TOKENS).select("a", "b"))
 
 
-def small_node_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Likely pairs of each small node's members, compared all with all."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node, ids, tokens = None, [], []
+def joined(size: int, like) -> list[tuple[int, int]]:
+    """Links (i, j) that join all of ``size`` members that are alike, directly or by others.
 
-        def pairs() -> pa.RecordBatch:
-            own = np.array(ids)
-            equal = (np.stack(tokens)[:, None] == np.stack(tokens)).mean(2)
-            a, b = np.nonzero((equal >= LIKELY) & (own[:, None] < own))
-            return pa.record_batch([pa.array(own[a]), pa.array(own[b])], ["a", "b"])
+    ``like(i)`` tells which members are like member i. A member that is in
+    the first one's component when its turn comes needs no comparison: its
+    links to members outside are found when those have their turn.
+    """
+    root, links = np.arange(size), []
+    for i in range(size):
+        if i and root[i] == root[0]:
+            continue
+        for j in np.flatnonzero(like(i)):
+            if root[j] != root[i]:
+                links.append((i, int(j)))
+                root[root == root[j]] = root[i]
+    return links
+
+
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[pa.RecordBatch]]:
+    """The slices of each run of equal keys."""
+    held, now = [], None
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if begin == end:
+                continue
+            if held and keys[begin] != now:
+                yield held
+                held = []
+            now = keys[begin]
+            held.append(batch.slice(begin, end - begin))
+    if held:
+        yield held
+
+
+def _edges(ids: np.ndarray, links: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.record_batch([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+
+def node_links(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b) that join the members of each (node, doc_id) group whose tokens often agree."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in runs(batches, "node"):
+            ids = np.concatenate([p.column("doc_id").to_numpy() for p in parts])
+            tokens = np.concatenate([p.column("tokens").flatten().to_numpy() for p in parts]).reshape(-1, TOKENS)
+            yield _edges(ids, joined(len(ids), lambda i, t=tokens: (t == t[i]).sum(1) >= LIKELY * TOKENS))
 
-        for batch in batches:
-            values = batch.column("tokens").flatten().to_numpy().reshape(-1, TOKENS)
-            for key, doc_id, own in zip(batch.column("node").to_pylist(), batch.column("doc_id").to_pylist(),
-                                        values, strict=True):
-                if key != node and ids:
-                    yield pairs()
-                    ids, tokens = [], []
-                node = key
-                ids.append(doc_id)
-                tokens.append(own.copy())
-        if ids:
-            yield pairs()
-
-    return (nodes.join(sets.select("doc_id", "tokens"), "doc_id").select("node", "doc_id", "tokens")
-            .repartition("node").sortWithinPartitions("node")
+    return (nodes.select("node", "doc_id").join(sets.select("doc_id", "tokens"), "doc_id")
+            .repartition("node").sortWithinPartitions("node").select("node", "doc_id", "tokens")
             .mapInArrow(compare, "a long, b long").distinct())
 
 
-def links(docs: DataFrame, sets: DataFrame, percent: int, shingle_words: int, folder: str) -> DataFrame:
-    """(a, b) links that join all documents whose sets are ``percent`` alike or more.
+def full_links(docs: DataFrame, groups: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """(a, b) that join the members of each (node, doc_id) group by their full sets."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in runs(batches, "node"):
+            ids = np.concatenate([p.column("doc_id").to_numpy() for p in parts])
+            sets = [np.unique(s) for p in parts for s in shingle_hashes(p.column("text"), shingle_words)]
+            sizes = np.array([len(s) for s in sets])
+            known, flat = np.unique(np.concatenate(sets), return_inverse=True)
+            starts, mark = np.cumsum(sizes) - sizes, np.zeros(len(known), bool)
+
+            def like(i, flat=flat, starts=starts, sizes=sizes, mark=mark):
+                own = flat[starts[i]: starts[i] + sizes[i]]
+                mark[own] = True
+                shared = np.add.reduceat(mark[flat], starts, dtype=np.int64)
+                mark[own] = False
+                return shared * 100 >= percent * (sizes + sizes[i] - shared)
+
+            yield _edges(ids, joined(len(ids), like))
+
+    return (key_column(docs, "doc_id", "text").join(groups.select("node", "doc_id"), "doc_id")
+            .select("node", "doc_id", "text").repartition("node").sortWithinPartitions("node")
+            .mapInArrow(compare, "a long, b long"))
+
+
+def first_nodes(sets: DataFrame) -> DataFrame:
+    """(doc_id, tree, node): where each document goes at the root of each tree."""
+    return sets.select("doc_id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select(
+        "doc_id", "tree", F.xxhash64("tree", "token").alias("node"))
+
+
+def branch(nodes: DataFrame, sets: DataFrame, level: int) -> DataFrame:
+    """The next nodes of (doc_id, tree, node); every level and tree reads another token."""
+    place = F.pmod(F.col("tree") + TREES * level + level * TREES // TOKENS, F.lit(TOKENS))
+    return nodes.join(sets.select("doc_id", "tokens"), "doc_id").select(
+        "doc_id", "tree", F.xxhash64("node", F.get("tokens", place)).alias("node"))
+
 
-    ``sets`` holds one document for each different set. A pair is missed only
-    if the trees all part it: below 1 in 100,000 at the threshold in nodes
-    that one level settles.
+def likely_links(sets: DataFrame, folder: str) -> DataFrame:
+    """(a, b) that join all documents that may be alike, judged by their tokens."""
+    found, nodes, level = [], first_nodes(sets), 0
+    while True:
+        sizes = nodes.groupBy("node").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+        members = stored(nodes.join(sizes, "node"), folder, f"nodes-{level}")
+        found.append(stored(node_links(members.where(F.col("n") <= SMALL_NODE), sets), folder, f"near-{level}"))
+        large = members.where(F.col("n") > SMALL_NODE)
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        # Against one pivot. Members much like it can only link to others like it.
+        side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
+        equal = F.size(F.filter(F.zip_with("a_tokens", "doc_id_tokens", lambda p, q: p == q), lambda same: same))
+        judged = stored(large.where("doc_id <> a").join(side("doc_id"), "doc_id").join(side("a"), "a")
+                        .select("doc_id", "tree", "node", "a", equal.alias("equal")), folder, f"pivots-{level}")
+        found.append(judged.where(F.col("equal") >= LIKELY * TOKENS).select("a", F.col("doc_id").alias("b")).distinct())
+        level += 1
+        nodes = branch(judged.where(F.col("equal") < (LIKELY + 0.2) * TOKENS), sets, level)
+
+
+def split_links(docs: DataFrame, sets: DataFrame, percent: int, shingle_words: int, folder: str,
+                most_documents: int, most_shingles: int) -> DataFrame:
+    """(a, b) links of documents whose cluster is too large for one task.
+
+    They branch by tokens again until the full sets of a node fit. Members of
+    larger nodes are confirmed against one pivot. Distances obey the triangle
+    inequality: an unlinked member at distance r from the pivot can only link
+    to members at r - near or more, so closer ones need no more comparisons.
     """
     near = 1 - percent / 100
     linked = F.col("shared") * 100 >= F.col("together") * percent
-    found = []
-    nodes = sets.select("doc_id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select(
-        "doc_id", "tree", F.xxhash64("tree", "token").alias("node"))
-    level = 0
+    found, nodes, level = [], first_nodes(sets), 0
     while True:
-        pivots = nodes.groupBy("node").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-        members = stored(nodes.join(pivots.select("node", "a"), "node").where("doc_id <> a"), folder, f"members-{level}")
-        if members.isEmpty():
-            break
-        pairs = stored(likely(members.select("a", F.col("doc_id").alias("b")).distinct(), sets), folder, f"pairs-{level}")
+        sizes = (nodes.join(sets.select("doc_id", "n_shingles"), "doc_id").groupBy("node")
+                 .agg(F.min("doc_id").alias("a"), F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")).where("n > 1"))
+        members = stored(nodes.join(sizes, "node"), folder, f"members-{level}")
+        fits = (F.col("n") <= most_documents) & (F.col("shingles") <= most_shingles) | (F.col("n") == 2)
+        found.append(stored(full_links(docs, members.where(fits), percent, shingle_words), folder, f"split-{level}"))
+        large = members.where(~fits & (F.col("doc_id") != F.col("a")))
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        pairs = stored(likely(large.select("a", F.col("doc_id").alias("b")).distinct(), sets), folder, f"pairs-{level}")
         compared = confirm(docs, pairs, shingle_words, folder, f"compared-{level}")
         found.append(compared.where(linked).select("a", "b"))
-
-        # Distances obey the triangle inequality: an unlinked member at distance r from the
-        # pivot can only link to members at r - near or more. Pairs that are not likely are
-        # beyond twice ``near``, where no linked member is in reach.
         apart = F.when(F.col("shared").isNull(), 1.0).otherwise(1 - F.col("shared") / F.col("together"))
-        judged = stored(members.join(compared.withColumnRenamed("b", "doc_id"), ["a", "doc_id"], "left").select(
+        judged = stored(large.join(compared.withColumnRenamed("b", "doc_id"), ["a", "doc_id"], "left").select(
             "node", "tree", "doc_id", apart.alias("apart"), F.coalesce(linked, F.lit(False)).alias("linked")),
             folder, f"judged-{level}")
         reach = judged.where("not linked").groupBy("node").agg((F.min("apart") - near - 1e-9).alias("reach"))
-        left = judged.join(reach, "node").where("not linked or apart >= reach").select("node", "tree", "doc_id")
-        sizes = left.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        rest = stored(left.join(sizes, "node"), folder, f"rest-{level}")
-        small = stored(small_node_pairs(rest.where(F.col("n") <= SMALL_NODE), sets), folder, f"small-{level}")
-        if not small.isEmpty():
-            found.append(confirm(docs, small, shingle_words, folder, f"checked-{level}").where(linked).select("a", "b"))
-
-        level += 1  # each level and tree reads another token
-        place = F.pmod(F.col("tree") + TREES * level + level * TREES // TOKENS, F.lit(TOKENS))
-        nodes = (rest.where(F.col("n") > SMALL_NODE).join(sets.select("doc_id", "tokens"), "doc_id")
-                 .select("doc_id", "tree", F.xxhash64("node", F.get("tokens", place)).alias("node")))
-    none = sets.sparkSession.createDataFrame([], "a long, b long")
-    return reduce(DataFrame.unionByName, found, none).distinct()
-
-
-def components(edges: DataFrame, folder: str) -> DataFrame:
+        level += 1
+        nodes = branch(judged.join(reach, "node").where("not linked or apart >= reach"), sets, level)
+
+
+def components(edges: DataFrame, folder: str, name: str) -> DataFrame:
     """(doc_id, component_id): the smallest id that each linked document reaches.
 
     Every round hangs the neighbours of a document on the smallest of them,
@@ -192,15 +261,16 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
         least = larger.groupBy("u").agg(F.min("v").alias("least"))
         smaller = larger.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
         edges = stored(smaller.where("u <> v").unionByName(least.withColumnRenamed("least", "v")).distinct(),
-                       folder, f"edges-{turn}")
+                       folder, f"{name}-{turn}")
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v"))).first()
         if now == before:
             return edges.select(F.col("u").alias("doc_id"), F.col("v").alias("component_id"))
         before, turn = now, turn + 1
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
-                    folder: str | None = None) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, folder: str | None = None,
+                    cluster_documents: int = CLUSTER_DOCUMENTS,
+                    cluster_shingles: int = CLUSTER_SHINGLES) -> DataFrame:
     """Group documents whose shingle sets are ``percent`` alike or more.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id that links
@@ -214,8 +284,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     whole = sketches.where(f"not ({alone})")
     same = stored(whole.groupBy("id_a", "id_b").agg(F.min("doc_id").alias("first")), folder, "same")
     sets = stored(whole.join(same.select(F.col("first").alias("doc_id")), "doc_id")
-                  .dropDuplicates(["doc_id"]).select("doc_id", "tokens"), folder, "sets")
-    groups = components(links(docs, sets, percent, shingle_words, folder), folder)
+                  .dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "tokens"), folder, "sets")
+    clusters = components(likely_links(sets, folder), folder, "cluster").withColumnRenamed("component_id", "node")
+    members = stored(clusters.unionByName(clusters.select(F.col("node").alias("doc_id"), "node").distinct())
+                     .join(sets.select("doc_id", "n_shingles"), "doc_id"), folder, "clusters")
+    sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    large = stored(sizes.where((F.col("n") > 2) & ((F.col("n") > cluster_documents) | (F.col("shingles") > cluster_shingles)))
+                   .select("node"), folder, "large")
+    links = stored(full_links(docs, members.join(large, "node", "left_anti"), percent, shingle_words), folder, "links")
+    if not large.isEmpty():
+        inside = stored(sets.join(members.join(large, "node").select("doc_id"), "doc_id"), folder, "inside")
+        links = links.unionByName(split_links(docs, inside, percent, shingle_words, folder,
+                                              cluster_documents, cluster_shingles))
+    groups = components(links, folder, "group")
     classes = same.join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "id_a", "id_b", F.coalesce("component_id", "first").alias("component_id"))
     linked = whole.join(classes, ["id_a", "id_b"]).select("doc_id", "n_shingles", "component_id")

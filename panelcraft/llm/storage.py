@@ -14,14 +14,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return work_dir(spark, "corpus", f"{job}-{uuid4().hex}")
 
 
-def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+def stored(df: DataFrame, folder: str, name: str, **options: str) -> DataFrame:
     """Write ``df`` as a table of the run and read it back.
 
     Later steps start from the files, so a lost executor costs a reread and
     never the work before it.
     """
     path = f"{folder}/{name}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -38,20 +38,21 @@ LENGTH_TABLE = (_lengths + 1).astype(np.uint8)  # control byte -> four byte leng
 
 
 class WordIds(dict):
-    """Word -> its ids as little-endian u32 bytes, encoded on first use.
+    """Word -> its ids as little-endian bytes of ``kind``, encoded on first use.
 
     The vocabulary's tokens never cross white space, so words can be encoded
     one by one. Plain words skip the normalizer; all others take the
     tokenizer's whole path.
     """
 
-    LIMIT = 400_000  # entries kept; further words are encoded each time
+    LIMIT = 900_000  # entries kept; further words are encoded each time
     TAIL = ".,!%$*#&|"
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kind: str = "<u4"):
         from tokenizers import Tokenizer
 
         super().__init__({"": b""})
+        self.kind = kind
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         # Byte-level vocabularies spell each byte as a visible character.
@@ -60,17 +61,18 @@ class WordIds(dict):
         self.spelling = {b: 256 + i for i, b in enumerate(hidden)}
 
     def _plain(self, word: str) -> bytes:
-        spelled = word.lower().encode().decode("latin-1").translate(self.spelling)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+        spelled = word.encode().decode("latin-1").translate(self.spelling)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], self.kind).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         base = word.rstrip(self.TAIL)
         if base.isalpha() and max(base) < "ɐ" and "İ" not in base \
                 and unicodedata.is_normalized("NFC", base):
-            ids = self._plain(base) + (self[word[len(base):]] if len(base) < len(word) else b"")
+            lower = base.lower()
+            ids = self._plain(word) if lower == word else self[lower] + self[word[len(base):]]
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids,
-                           "<u4").tobytes()
+                           self.kind).tobytes()
         if len(self) < self.LIMIT and len(word) <= 64:
             self[word] = ids
         return ids
@@ -80,15 +82,23 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, words))
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """(doc_id, ids): every whole text as u32 ids with ``end_id`` appended.
+def id_kind(tokenizer_path: str, end_id: int) -> str:
+    """The narrowest of two number types that holds every id."""
+    from tokenizers import Tokenizer
+
+    largest = max(end_id, Tokenizer.from_file(tokenizer_path).get_vocab_size() - 1)
+    return "<u2" if largest < 1 << 16 else "<u4"
+
+
+def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, kind: str) -> DataFrame:
+    """(doc_id, ids): every whole text as ids of ``kind`` with ``end_id`` appended.
 
     A null text counts as empty and gives the end id alone.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], kind).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_path)
+        words = WordIds(tokenizer_path, kind)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
@@ -99,7 +109,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     return key_column(docs, "doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
-def frequency_ranks(tokens: DataFrame) -> np.ndarray:
+def frequency_ranks(tokens: DataFrame, kind: str) -> np.ndarray:
     """All ids that occur, most frequent first (ties: smaller id).
 
     One row per id and partition is shuffled; the result is bounded by the
@@ -108,11 +118,10 @@ def frequency_ranks(tokens: DataFrame) -> np.ndarray:
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                n = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-                if len(n) > len(total):
-                    total = np.pad(total, (0, len(n) - len(total)))
-                total[: len(n)] += n
+            n = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
+            if len(n) > len(total):
+                total = np.pad(total, (0, len(n) - len(total)))
+            total[: len(n)] += n
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used, pa.int64()), pa.array(total[used])], ["id", "n"])
 
@@ -197,17 +206,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     An empty input gives an empty manifest.
     """
     spark = docs.sparkSession
-    tokens = stored(tokenize(docs, tokenizer_path, end_id), folder, "tokens")
-    by_rank = frequency_ranks(tokens)
+    kind = id_kind(tokenizer_path, end_id)
+    tokens = stored(tokenize(docs, tokenizer_path, end_id, kind), folder, "tokens", compression="zstd")
+    by_rank = frequency_ranks(tokens, kind)
     spark.createDataFrame([(by_rank.astype("<u4").tobytes(),)], "ids binary") \
         .coalesce(1).write.parquet(f"{folder}/ranks")
     rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
     ranks = spark.sparkContext.broadcast(rank_of)  # bounded by the vocabulary
-    total = tokens.select(F.sum(F.length("ids") / 4)).first()[0] or 0
+    total = tokens.select(F.sum(F.length("ids") / np.dtype(kind).itemsize)).first()[0] or 0
 
     def write(batches):
-        rows = ((d.as_py(), ranks.value[np.frombuffer(i.as_buffer(), "<u4")])
+        rows = ((d.as_py(), ranks.value[np.frombuffer(i.as_buffer(), kind)])
                 for b in batches for d, i in zip(b.column("doc_id"), b.column("ids"), strict=True))
         first = next(rows, None)
         if first is None:

@@ -60,6 +60,8 @@ def test_chains_copies_and_odd_texts(spark):
              (8, "é a b"), (9, "a b c d"), (10, "x " * 50_000), (11, "x x x")]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, tokens int")
     check(rows, near_duplicates(docs, 3, 85).collect(), 3, 85)
+    # Clusters that do not fit one task.
+    check(rows, near_duplicates(docs, 3, 85, cluster_documents=40).collect(), 3, 85)
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
