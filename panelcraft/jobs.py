@@ -102,7 +102,8 @@ customer_codes = _train(ST.customer_codes)
 def validate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements failing validation; failing raw rows go to a quarantine table."""
     stmts, spec = train_statements(spark, data_dir)
-    sinks.write_versioned(ST.quarantine_rows(stmts, spec),
+    failing = ST.quarantine_rows(stmts, spec)
+    sinks.write_versioned(failing.unionByName(ST.replayed_rows(stmts, spec).select(failing.columns)),
                           work_dir(spark, "quarantine", "train_statements"))
     return ST.validate_statements(stmts, spec)
 
@@ -222,10 +223,42 @@ def cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.cv_score(_series(spark, data_dir))
 
 
+def fold_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and fold, the score of the stored predictions next to the logged one.
+
+    A difference means that the stored predictions are not those of the
+    logged run. Customers without a fold are left out.
+    """
+    folds = spark.read.parquet(table(data_dir, "cv_folds")).select("customer_ID", "fold").distinct()
+    model = F.when(F.col(P.FILE) == "oof_a", "model_a").when(F.col(P.FILE) == "oof_b", "model_b")
+    scored = (_oof_scored(spark, data_dir).withColumn("model_name", model)
+              .where("model_name is not null").join(folds, "customer_ID"))
+    keys = ["model_name", "fold"]
+    stored = M.rank_metrics(M.lorenz_curve(scored, keys), keys).select(
+        *keys, "customers", F.col("score").alias("oof_score"))
+    logged = E.fold_scores(_series(spark, data_dir)).select(*keys, F.col("value").alias("logged_score"))
+    rows = stored.join(logged, keys, "full").select(
+        *keys, F.coalesce("customers", F.lit(0)).cast("long").alias("customers"), "oof_score",
+        "logged_score", (F.col("oof_score") - F.col("logged_score")).alias("difference"))
+    mean = rows.groupBy("model_name").agg(
+        F.when(F.count("oof_score") == F.count("*"), F.avg("oof_score")).alias("mean_oof_score"))
+    return rows.join(mean, "model_name").select(*rows.columns, "mean_oof_score")
+
+
 # ---- feature tables ----------------------------------------------------------
 
+def _inputs(spark: SparkSession, data_dir: str) -> list:
+    """What the feeds and labels hold now: their files with sizes and times.
+
+    Stored features and models are found by this, so replaced or added
+    files lead to new ones while a stopped run still resumes.
+    """
+    return [data_dir, *(sinks.file_listing(spark, table(data_dir, name))
+                        for name in ("train_statements", "test_statements", "train_labels"))]
+
+
 def _features_path(spark: SparkSession, data_dir: str, which: str) -> str:
-    return work_dir(spark, "features", TR.fingerprint(data_dir), which)
+    return work_dir(spark, "features", TR.fingerprint(_inputs(spark, data_dir)), which)
 
 
 def train_feature_table(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
@@ -280,9 +313,13 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- cross-validated training and scoring ---------------------------------
 
-# Boosting rounds per fold used by these jobs; the model settings keep the
-# other hyper-parameters of each family (see ``plans.training``).
-TRAINING_ROUNDS = 24
+def _settings(settings: TR.BoostingSettings, rounds: int | None) -> TR.BoostingSettings:
+    return settings if rounds is None else TR.with_rounds(settings, rounds)
+
+
+def _model_folder(spark: SparkSession, data_dir: str, settings, model_name: str, tag: str = "full") -> str:
+    return TR.model_folder(work_dir(spark, "models"), model_name,
+                           TR.fingerprint(_inputs(spark, data_dir), tag, settings))
 
 
 def _cv(spark: SparkSession, data_dir: str, settings, model_name: str,
@@ -296,9 +333,7 @@ def _cv(spark: SparkSession, data_dir: str, settings, model_name: str,
         matrix = matrix.join(picked, "customer_ID")
     folds = SM.stratified_folds(labelled)
     features = FE.model_inputs(matrix)
-    tag = "debug" if sample else "full"
-    folder = TR.model_folder(work_dir(spark, "models"), model_name,
-                             TR.fingerprint(data_dir, tag, settings))
+    folder = _model_folder(spark, data_dir, settings, model_name, "debug" if sample else "full")
     cv = TR.cross_validate(matrix, folds, features, list(spec.categorical), settings,
                            model_name, folder)
     sinks.write_csv(cv.oof.select("customer_ID", "target", "prediction"), f"{folder}/oof")
@@ -308,61 +343,73 @@ def _cv(spark: SparkSession, data_dir: str, settings, model_name: str,
     return cv
 
 
-def categorical_cv(spark: SparkSession, data_dir: str) -> TR.CrossValidation:
-    return _cv(spark, data_dir, TR.with_rounds(TR.CATEGORICAL_GBT, TRAINING_ROUNDS), "model_a")
+def categorical_cv(spark: SparkSession, data_dir: str, rounds: int | None = None) -> TR.CrossValidation:
+    return _cv(spark, data_dir, _settings(TR.CATEGORICAL_GBT, rounds), "model_a")
+
 
+def numeric_cv(spark: SparkSession, data_dir: str, rounds: int | None = None) -> TR.CrossValidation:
+    return _cv(spark, data_dir, _settings(TR.NUMERIC_GBT, rounds), "model_b")
 
-def numeric_cv(spark: SparkSession, data_dir: str) -> TR.CrossValidation:
-    return _cv(spark, data_dir, TR.with_rounds(TR.NUMERIC_GBT, TRAINING_ROUNDS), "model_b")
 
+def _fold_models(spark: SparkSession, data_dir: str, settings, model_name: str):
+    """The saved fold models and their folder; they are trained only if some are missing."""
+    folder = _model_folder(spark, data_dir, settings, model_name)
+    try:
+        return TR.load_folds(spark, folder), folder
+    except FileNotFoundError:
+        cv = _cv(spark, data_dir, settings, model_name)
+        return list(zip(cv.models, cv.meta, strict=True)), folder
 
-def train_categorical_gbt_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-fold predictions of the categorical-split boosted-tree model."""
-    return categorical_cv(spark, data_dir).oof
+
+def train_categorical_gbt_cv(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
+    """Out-of-fold predictions of the categorical-split boosted-tree model.
+
+    ``rounds`` replaces the settings' number of boosting rounds, here and in
+    the other training and scoring jobs.
+    """
+    return categorical_cv(spark, data_dir, rounds).oof
 
 
-def train_numeric_gbt_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_numeric_gbt_cv(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Out-of-fold predictions of the depth-limited model cut at its best round."""
-    return numeric_cv(spark, data_dir).oof
+    return numeric_cv(spark, data_dir, rounds).oof
 
 
-def debug_cv_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def debug_cv_run(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """The categorical cross-validation on a seeded 2,000-customer sample."""
-    cv = _cv(spark, data_dir, TR.with_rounds(TR.CATEGORICAL_GBT, TRAINING_ROUNDS),
-             "model_a", sample=True)
-    return cv.oof
+    return _cv(spark, data_dir, _settings(TR.CATEGORICAL_GBT, rounds), "model_a", sample=True).oof
 
 
-def staged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_scores(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Per model, fold and round: train and valid rank score and log loss."""
-    return categorical_cv(spark, data_dir).log.unionByName(numeric_cv(spark, data_dir).log)
+    return categorical_cv(spark, data_dir, rounds).log.unionByName(numeric_cv(spark, data_dir, rounds).log)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Per fold model of both families: split count of every input feature."""
     parts = []
-    for cv in (categorical_cv(spark, data_dir), numeric_cv(spark, data_dir)):
-        parts.append(TR.split_counts(spark, list(zip(cv.models, cv.meta)), cv.model_name))
+    for settings, name in ((TR.CATEGORICAL_GBT, "model_a"), (TR.NUMERIC_GBT, "model_b")):
+        models, _ = _fold_models(spark, data_dir, _settings(settings, rounds), name)
+        parts.append(TR.split_counts(spark, models, name))
     return parts[0].unionByName(parts[1])
 
 
-def _predict_test(spark: SparkSession, data_dir: str, cv: TR.CrossValidation) -> DataFrame:
+def _predict_test(spark: SparkSession, data_dir: str, settings, model_name: str) -> DataFrame:
+    models, folder = _fold_models(spark, data_dir, settings, model_name)
     test = test_feature_table(spark, data_dir, reuse=True)
-    models = list(zip(cv.models, cv.meta))
-    rows = FE.scoring_matrix(test, models[0][1]["features"])
-    out = TR.fold_average(models, rows)
-    sinks.write_csv(out, f"{cv.folder}/test_predictions")
+    out = TR.fold_average(models, FE.scoring_matrix(test, models[0][1]["features"]))
+    sinks.write_csv(out, f"{folder}/test_predictions")
     return out
 
 
-def predict_test_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_test_categorical(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Mean probability of the five categorical fold models on test customers."""
-    return _predict_test(spark, data_dir, categorical_cv(spark, data_dir))
+    return _predict_test(spark, data_dir, _settings(TR.CATEGORICAL_GBT, rounds), "model_a")
 
 
-def predict_test_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_test_numeric(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Mean probability of the five depth-limited fold models, each at its best round."""
-    return _predict_test(spark, data_dir, numeric_cv(spark, data_dir))
+    return _predict_test(spark, data_dir, _settings(TR.NUMERIC_GBT, rounds), "model_b")
 
 
 # ---- streams -----------------------------------------------------------------
@@ -372,6 +419,9 @@ def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _train_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = table(data_dir, "train_statements")
+    if sinks.is_folder(spark, path):
+        return ING.statement_stream(spark, path, "*.parquet")
     return ING.statement_stream(spark, data_dir.rstrip("/"), "train_statements.parquet")
 
 

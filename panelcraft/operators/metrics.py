@@ -24,7 +24,7 @@ LOG_LOSS_EPS = 1e-15
 
 def lorenz_curve(scored: DataFrame, group_cols: list[str], key: str = "customer_ID",
                  target: str = "target", prediction: str = "prediction",
-                 buckets: int = 64) -> DataFrame:
+                 buckets: int | None = None) -> DataFrame:
     """Per scored row: rank, weight, running weight and positives, and their shares.
 
     ``scored`` holds one row per (group, key) with a 0/1 target.
@@ -130,7 +130,7 @@ def auc(scored: DataFrame, target: str = "target", prediction: str = "prediction
     counts = scored.groupBy(prediction).agg(
         F.sum(F.when(F.col(target) == 1, 1).otherwise(0)).alias("p"),
         F.sum(F.when(F.col(target) == 0, 1).otherwise(0)).alias("q"))
-    ranked = rank_and_running_sums(counts, [], [prediction], {"neg_upto": "q"}, buckets=16)
+    ranked = rank_and_running_sums(counts, [], [prediction], {"neg_upto": "q"})
     row = ranked.agg(F.sum(F.col("p") * (F.col("neg_upto") - F.col("q") / 2.0)).alias("num"),
                      F.sum("p").alias("P"), F.sum("q").alias("Q")).collect()[0]
     if not row["P"] or not row["Q"]:

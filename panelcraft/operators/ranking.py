@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+ROWS_PER_BUCKET = 500_000
 
 
 def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
@@ -34,14 +35,17 @@ def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
         .otherwise(_bucket_expr(key, bounds, lo, mid - 1))
 
 
-def range_buckets(df: DataFrame, sort_cols: list[str], buckets: int,
+def range_buckets(df: DataFrame, sort_cols: list[str], buckets: int | None = None,
                   sample_rows: int = 20_000, seed: int = 7) -> Column:
-    """A bucket expression over ``sort_cols`` from literal sampled boundaries."""
-    if buckets <= 1:
-        return F.lit(0)
+    """A bucket expression over ``sort_cols`` from literal sampled boundaries.
+
+    Unless ``buckets`` is given, their number follows the row count.
+    """
     total = df.count()
-    if total == 0:
+    buckets = buckets or -(-total // ROWS_PER_BUCKET)
+    if total == 0 or buckets <= 1:
         return F.lit(0)
+    sample_rows = max(sample_rows, 20 * buckets)
     fraction = min(1.0, sample_rows / total)
     sample = (df.select(*sort_cols).sample(False, fraction, seed)
               .limit(2 * sample_rows).orderBy(*sort_cols).collect())
@@ -61,7 +65,7 @@ def range_buckets(df: DataFrame, sort_cols: list[str], buckets: int,
 
 
 def rank_and_running_sums(df: DataFrame, group_cols: list[str], sort_cols: list[str],
-                          sums: dict[str, str] | None = None, buckets: int = 64,
+                          sums: dict[str, str] | None = None, buckets: int | None = None,
                           broadcast_rows: int = 100_000,
                           rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` (1-based within the group) and inclusive running sums.

@@ -62,6 +62,13 @@ def quarantine_rows(stmts: DataFrame, spec: PanelSpec) -> DataFrame:
     return row_checks(stmts, spec).where(row_has_problem())
 
 
+def replayed_rows(stmts: DataFrame, spec: PanelSpec) -> DataFrame:
+    """All copies of statements delivered more than once that pass the row-level checks."""
+    again = (stmts.groupBy(spec.order).agg(F.count(F.lit(1)).alias("_copies"))
+             .where(F.col("_copies") > 1).select(spec.order))
+    return row_checks(stmts, spec).where(~row_has_problem()).join(again, spec.order, "left_semi")
+
+
 def distinct_statements(stmts: DataFrame, spec: PanelSpec) -> DataFrame:
     """Statements with a key, one row per statement id."""
     return stmts.where(F.col(spec.key).isNotNull()).dropDuplicates([spec.order])
@@ -133,7 +140,7 @@ def customer_codes(stmts: DataFrame, spec: PanelSpec) -> DataFrame:
     """Dense 0-based code per customer in order of their first statement id."""
     firsts = (stmts.where(F.col(spec.key).isNotNull())
               .groupBy(spec.key).agg(F.min(spec.order).alias("_first")))
-    ranked = rank_and_running_sums(firsts, [], ["_first", spec.key], buckets=64,
+    ranked = rank_and_running_sums(firsts, [], ["_first", spec.key],
                                    rank_col="_rank")
     return ranked.select(spec.key, (F.col("_rank") - 1).cast("long").alias("cid"))
 

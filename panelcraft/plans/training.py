@@ -4,8 +4,8 @@ Each fold model is a ``PipelineModel`` (optional category indexing, vector
 assembly, ``GBTClassifier``) fitted on the other folds.  Around the fit:
 
 * **staged scores** -- the margin after each boosting round is the running
-  weighted sum of the per-tree outputs, so one pass of per-tree
-  ``transform`` calls gives every round's prediction; rank score and log
+  weighted sum of the per-tree outputs, so one ``transform`` that finds each
+  tree's leaf gives every round's prediction; rank score and log
   loss per (fold, dataset, round) come from the distributed ranking helper;
 * **best round** -- early stopping on the validation rank score is applied
   to that log afterwards (``eval_log.early_stopping``), and predictions of a
@@ -23,8 +23,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -108,52 +111,47 @@ def featurize(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def _vector_rows(model: PipelineModel, df: DataFrame, keep: list[str],
                  vector: str = "features") -> DataFrame:
-    """``keep`` columns of ``df`` and the model's assembled input vector.
-
-    The trees only read the vector, so everything else (the raw feature
-    columns, category indexes) is dropped before the per-tree projections:
-    the chain of tree transforms then plans over a handful of columns.
-    """
+    """``keep`` columns of ``df`` and the model's assembled input vector."""
     return featurize(model, df).select(*keep, F.col("features").alias(vector))
 
 
-def _add_margins(model: PipelineModel, rows: DataFrame, vector: str, rounds: int,
-                 prefix: str, keep_all: bool) -> tuple[DataFrame, list[str]]:
-    """Add the running margin after each of the first ``rounds`` trees.
+def leaf_values(gbt: GBTClassificationModel) -> np.ndarray:
+    """Weighted output of every leaf, by tree and leaf number (left to right)."""
+    trees = re.split(r"\n\s*Tree \d+ \(weight [^)]*\):", gbt.toDebugString)[1:]
+    leaves = [[float(v) for v in re.findall(r"Predict: (\S+)", tree)] for tree in trees]
+    out = np.zeros((len(leaves), max(map(len, leaves))))
+    for row, values, weight in zip(out, leaves, gbt.treeWeights, strict=True):
+        row[: len(values)] = np.array(values) * weight
+    return out
+
+
+def add_margins(gbt: GBTClassificationModel, rows: DataFrame, vector: str, rounds: int,
+                name: str, every: bool = False) -> DataFrame:
+    """Add the margin after ``rounds`` trees, or with ``every`` the array of all up to it.
 
-    With ``keep_all`` every round's margin stays as ``{prefix}{i}``;
-    otherwise only the last one does.
+    One transform finds the leaf each tree sends a row to, and the leaves'
+    outputs are looked up, so the plan is the same for any number of rounds.
     """
+    values = leaf_values(gbt)[:rounds]
+    trees = np.arange(len(values))
+
+    def margins(leaves: pd.Series) -> pd.Series:
+        chosen = values[trees, np.stack(leaves.to_numpy())[:, : len(trees)].astype(int)] \
+            if len(leaves) else np.zeros((0, len(trees)))
+        return pd.Series(list(chosen.cumsum(1)) if every else chosen.cumsum(1)[:, -1])
+
+    found = (gbt.copy().setFeaturesCol(vector).setLeafCol("_leaf").setPredictionCol("")
+             .setRawPredictionCol("").setProbabilityCol("").transform(rows))
+    lookup = F.pandas_udf(margins, "array<double>" if every else "double")
+    return found.select(*rows.columns, lookup(vector_to_array("_leaf")).alias(name))
+
+
+def staged_margins(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns (default: all of ``df``) and ``margins``, one per round."""
     gbt = gbt_of(model)
-    trees, weights = gbt.trees, gbt.treeWeights
-    base = [c for c in rows.columns]
-    out, names = rows, []
-    tree_col = f"{prefix}tree"
-    for i in range(rounds):
-        out = (trees[i].copy().setFeaturesCol(vector).setPredictionCol(tree_col)
-               .transform(out))
-        term = F.lit(float(weights[i])) * F.col(tree_col)
-        margin = (term if i == 0 else F.col(names[-1]) + term).alias(f"{prefix}{i}")
-        carried = names if keep_all else []
-        out = out.select(*base, *carried, margin)
-        names = [*carried, f"{prefix}{i}"]
-    return out, names if keep_all else names[-1:]
-
-
-def staged_margins(model: PipelineModel, df: DataFrame, rounds: int | None = None,
-                   prefix: str = "_m", keep: list[str] | None = None
-                   ) -> tuple[DataFrame, list[str]]:
-    """``keep`` columns (default: all of ``df``) and the margin after each round.
-
-    The margin after round ``i`` is the running weighted sum of the first
-    ``i + 1`` trees' outputs, as ``{prefix}{i}``.
-    """
-    n = len(gbt_of(model).trees)
-    rounds = n if rounds is None else min(rounds, n)
     keep = list(df.columns) if keep is None else list(keep)
-    rows = _vector_rows(model, df, keep, f"{prefix}vec")
-    out, names = _add_margins(model, rows, f"{prefix}vec", rounds, prefix, keep_all=True)
-    return out.drop(f"{prefix}vec"), names
+    rows = _vector_rows(model, df, keep, "_vec")
+    return add_margins(gbt, rows, "_vec", len(gbt.treeWeights), "margins", every=True).drop("_vec")
 
 
 def probability_from_margin(margin) -> F.Column:
@@ -169,12 +167,12 @@ def predict(model: PipelineModel, df: DataFrame, rounds: int | None = None,
     trees are used (a model cut at its best round).
     """
     keep = list(df.columns) if keep is None else list(keep)
-    if rounds is None or rounds >= len(gbt_of(model).trees):
+    if rounds is None or rounds >= len(gbt_of(model).treeWeights):
         scored = model.transform(df)
         return scored.select(*keep, vector_to_array("probability")[1].alias("prediction"))
     rows = _vector_rows(model, df, keep, "_vec")
-    out, names = _add_margins(model, rows, "_vec", rounds, "_m", keep_all=False)
-    return out.select(*keep, probability_from_margin(F.col(names[-1])).alias("prediction"))
+    out = add_margins(gbt_of(model), rows, "_vec", rounds, "_margin")
+    return out.select(*keep, probability_from_margin(F.col("_margin")).alias("prediction"))
 
 
 # ---- model storage --------------------------------------------------------
@@ -226,7 +224,7 @@ class CrossValidation:
     meta: list[dict]
     oof: DataFrame          # customer_ID, target, fold, prediction
     log: DataFrame          # model_name, fold, iteration, dataset, metric, value
-    fold_scores: DataFrame  # model_name, fold, rank_score; and the mean
+    fold_scores: DataFrame  # model_name, fold (null: the mean over folds), rank_score
 
 
 def _staged_log(model_name: str, fold: int, model: PipelineModel, data: DataFrame,
@@ -234,9 +232,8 @@ def _staged_log(model_name: str, fold: int, model: PipelineModel, data: DataFram
     """Rank score and log loss per round on the fold's train and valid rows."""
     rows = data.select(KEY, TARGET, FOLD, *features).withColumn(
         "dataset", F.when(F.col(FOLD) == fold, F.lit("valid")).otherwise(F.lit("train")))
-    staged, names = staged_margins(model, rows, keep=[KEY, TARGET, "dataset"])
-    arr = F.array(*[F.col(n) for n in names])
-    long = staged.select(KEY, TARGET, "dataset", F.posexplode(arr).alias("iteration", "m"))
+    staged = staged_margins(model, rows, keep=[KEY, TARGET, "dataset"])
+    long = staged.select(KEY, TARGET, "dataset", F.posexplode("margins").alias("iteration", "m"))
     long = long.select(KEY, TARGET, "dataset", "iteration",
                        probability_from_margin(F.col("m")).alias("prediction"))
     # Materialize the per-round predictions once: the ranking below runs a
@@ -271,6 +268,10 @@ def cross_validate(matrix: DataFrame, folds: DataFrame, features: list[str],
         sinks.write_versioned(matrix.join(folds.select(KEY, FOLD), KEY)
                               .withColumn("label", F.col(TARGET).cast("double")), stored)
     data = sinks.read_latest(spark, stored)
+    if settings.categorical and categorical:
+        codes = data.agg(*[F.count_distinct(c).alias(c) for c in categorical]).first()
+        # One bin per code, and one for codes that a fold has not seen.
+        settings = replace(settings, max_bins=max(settings.max_bins, max(codes) + 2))
     pipe = _pipeline(features, categorical, settings)
     models, metas, oofs, logs = [], [], [], []
     for k in range(n_folds):
@@ -309,7 +310,9 @@ def cross_validate(matrix: DataFrame, folds: DataFrame, features: list[str],
         log = log.unionByName(lg)
     per_fold = M.rank_metrics(M.lorenz_curve(oof, [FOLD]), [FOLD]).select(
         F.lit(model_name).alias("model_name"), FOLD, F.col("score").alias("rank_score"))
-    return CrossValidation(model_name, folder, models, metas, oof, log, per_fold)
+    mean = per_fold.groupBy("model_name").agg(F.avg("rank_score").alias("rank_score")).select(
+        "model_name", F.lit(None).cast("int").alias(FOLD), "rank_score")
+    return CrossValidation(model_name, folder, models, metas, oof, log, per_fold.unionByName(mean))
 
 
 def load_folds(spark: SparkSession, folder: str, n_folds: int = 5):
@@ -346,11 +349,11 @@ def fold_average(models_meta, rows: DataFrame) -> DataFrame:
     out = out.select(KEY, *dict.fromkeys(vectors))
     names = []
     for i, (model, meta) in enumerate(models_meta):
-        n = len(gbt_of(model).trees)
+        n = len(gbt_of(model).treeWeights)
         best = meta.get("best_rounds")
         rounds = n if best is None else min(best, n)
-        out, last = _add_margins(model, out, vectors[i], rounds, f"_p{i}_", keep_all=False)
-        names.append(last[-1])
+        out = add_margins(gbt_of(model), out, vectors[i], rounds, f"_p{i}")
+        names.append(f"_p{i}")
     mean = sum((probability_from_margin(F.col(n)) for n in names), F.lit(0.0)) \
         / F.lit(float(len(names)))
     return out.select(KEY, mean.alias("prediction"))

@@ -27,6 +27,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(name, bytes, time of change) of the file or of all files below the folder."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    files, out = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        out.append((f.getPath().getName(), f.getLen(), f.getModificationTime()))
+    return sorted(out)
+
+
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):

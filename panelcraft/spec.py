@@ -14,23 +14,19 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 
-def _names(prefix: str, numbers: str) -> tuple[str, ...]:
-    return tuple(f"{prefix}_{n}" for n in numbers.split())
-
-
 # Column families of the credit statement feed, in the order features are
 # built.  Spend, balance, payment and delinquency columns are the "family"
 # columns that get lag, middle-row and sum features.
-SPEND = _names("S", "3 5 6 7 8 9 11 12 13 15 16 17 18 19 20 22 23 24 25 26 27")
-BALANCE = _names(
-    "B", "1 2 3 5 6 7 8 9 10 11 12 13 14 15 17 18 21 23 24 25 26 27 28 36 37 40"
-)
-PAYMENT = _names("P", "2 3 4")
-DELINQUENCY = _names(
-    "D",
-    "39 41 42 45 46 48 50 51 53 55 56 58 59 60 62 70 71 74 75 78 83 102 112 113"
-    " 115 118 119 121 122 128 132 140 141 144 145",
-)
+SPEND = ("S_3", "S_5", "S_6", "S_7", "S_8", "S_9", "S_11", "S_12", "S_13", "S_15", "S_16",
+    "S_17", "S_18", "S_19", "S_20", "S_22", "S_23", "S_24", "S_25", "S_26", "S_27")
+BALANCE = ("B_1", "B_2", "B_3", "B_5", "B_6", "B_7", "B_8", "B_9", "B_10", "B_11", "B_12",
+    "B_13", "B_14", "B_15", "B_17", "B_18", "B_21", "B_23", "B_24", "B_25", "B_26", "B_27",
+    "B_28", "B_36", "B_37", "B_40")
+PAYMENT = ("P_2", "P_3", "P_4")
+DELINQUENCY = ("D_39", "D_41", "D_42", "D_45", "D_46", "D_48", "D_50", "D_51", "D_53", "D_55",
+    "D_56", "D_58", "D_59", "D_60", "D_62", "D_70", "D_71", "D_74", "D_75", "D_78", "D_83",
+    "D_102", "D_112", "D_113", "D_115", "D_118", "D_119", "D_121", "D_122", "D_128", "D_132",
+    "D_140", "D_141", "D_144", "D_145")
 # Small integer codes; -1 is an ordinary code.
 CATEGORICAL = ("B_30", "B_38", "D_114", "D_116", "D_117", "D_120", "D_126",
                "D_63", "D_64", "D_66", "D_68")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.operators.statements import customer_codes
 from panelcraft.plans.features import build_features
 from panelcraft.sources.schemas import statement_schema
 from panelcraft.spec import PRESET, PanelSpec
@@ -52,9 +53,19 @@ def maintain(spark: SparkSession, stream: DataFrame, labels: DataFrame, root: st
     query.awaitTermination()
 
 
-def current_features(spark: SparkSession, root: str) -> DataFrame:
+def current_features(spark: SparkSession, root: str, spec: PanelSpec = PRESET) -> DataFrame:
+    """The newest committed table, with customer codes over all statements so far.
+
+    A code is a rank among all customers, which any new statement may shift,
+    so codes are computed when the table is read.
+    """
     path = f"{root}/features"
     done = batches.committed_batches(spark, path)
     if not done:
         raise FileNotFoundError(f"no feature table committed under {path}")
-    return batches.read_batch(spark, path, done[-1])
+    stored = batches.read_batch(spark, path, done[-1])
+    statements = batches.read_batches(spark, f"{root}/statements", statement_schema(spec), upto=done[-1])
+    codes = customer_codes(statements.select(spec.order, spec.key), spec)
+    kind = stored.schema["cid"].dataType
+    return (stored.drop("cid").join(codes.withColumn("cid", F.col("cid").cast(kind)), spec.key)
+            .select(stored.columns))

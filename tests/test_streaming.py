@@ -72,7 +72,7 @@ def test_incremental_merge_equals_the_batch_build(spark, odd, feed):
     inc = INC.current_features(spark, root)
     stmts, spec = jobs.train_statements(spark, odd)
     full = FE.build_features(stmts, spec, labels)
-    cols = ["customer_ID", "P_2", "P_2_mean", "P_2_diff1", "B_30_nunique", "S_2_Count", "target"]
+    cols = ["customer_ID", "cid", "P_2", "P_2_mean", "P_2_diff1", "B_30_nunique", "S_2_Count", "target"]
     a = sorted(map(tuple, inc.select(*cols).collect()))
     b = sorted(map(tuple, full.select(*cols).collect()))
     assert a == b
