@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 ROWS_PER_BUCKET = 500_000
+LEAST_BUCKETS = 16
 
 
 def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
@@ -42,7 +43,7 @@ def range_buckets(df: DataFrame, sort_cols: list[str], buckets: int | None = Non
     Unless ``buckets`` is given, their number follows the row count.
     """
     total = df.count()
-    buckets = buckets or -(-total // ROWS_PER_BUCKET)
+    buckets = buckets or max(LEAST_BUCKETS, -(-total // ROWS_PER_BUCKET))
     if total == 0 or buckets <= 1:
         return F.lit(0)
     sample_rows = max(sample_rows, 20 * buckets)
