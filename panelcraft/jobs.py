@@ -2,7 +2,9 @@
 
 The folder holds one Parquet table per input: ``train_statements``,
 ``test_statements``, ``train_labels``, ``sample_submission``,
-``prediction_files`` and ``eval_history``.  Jobs that store tables, models or
+``prediction_files`` and ``eval_history``.  Labels and template may be CSV
+instead (``train_labels.csv``), and prediction files one CSV each in a folder
+``prediction_files``.  Jobs that store tables, models or
 stream checkpoints keep them under ``spark.checkpoint.dir``.
 """
 
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.operators import blend_search as BS
 from panelcraft.operators import eval_log as E
 from panelcraft.operators import labels as L
 from panelcraft.operators import metrics as M
@@ -19,6 +22,7 @@ from panelcraft.operators import sampling as SM
 from panelcraft.operators import statements as ST
 from panelcraft.plans import customer_features as CF
 from panelcraft.plans import features as FE
+from panelcraft.plans import redundancy as RD
 from panelcraft.plans import training as TR
 from panelcraft.session import work_dir
 from panelcraft.sources import readers as R
@@ -32,6 +36,12 @@ def table(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def delivered(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of a Parquet table, or of the CSV of that name where only this exists."""
+    parquet, csv = table(data_dir, name), f"{data_dir.rstrip('/')}/{name}.csv"
+    return csv if not sinks.path_exists(spark, parquet) and sinks.path_exists(spark, csv) else parquet
+
+
 def train_statements(spark: SparkSession, data_dir: str):
     return R.read_statements(spark, table(data_dir, "train_statements"))
 
@@ -41,7 +51,7 @@ def test_statements(spark: SparkSession, data_dir: str):
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.clean_labels(R.read_labels(spark, table(data_dir, "train_labels")))
+    return L.clean_labels(R.read_labels(spark, delivered(spark, data_dir, "train_labels")))
 
 
 def _train(query):
@@ -117,11 +127,25 @@ def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- prediction files ------------------------------------------------------
 
 def prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.read_prediction_files(spark, table(data_dir, "prediction_files"))
+    single = sinks.csv_tables(spark, f"{data_dir.rstrip('/')}/prediction_files")
+    if single and not sinks.path_exists(spark, table(data_dir, "prediction_files")):
+        return R.read_prediction_csvs(spark, single)
+    return R.read_prediction_files(spark, delivered(spark, data_dir, "prediction_files"))
 
 
 def submission_template(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.read_submission_template(spark, table(data_dir, "sample_submission"))
+    return R.read_submission_template(spark, delivered(spark, data_dir, "sample_submission"))
+
+
+def load_csv_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels, template and prediction files as (source, customer_ID, value), repeats once."""
+    value = lambda df, source, col: df.select(
+        source.alias("source"), "customer_ID", F.col(col).cast("double").alias("value"))
+    given = R.read_labels(spark, delivered(spark, data_dir, "train_labels"))
+    return (value(given, F.lit("train_labels"), "target")
+            .unionByName(value(submission_template(spark, data_dir), F.lit("sample_submission"), "prediction"))
+            .unionByName(value(prediction_files(spark, data_dir), F.col(P.FILE), "prediction"))
+            .dropDuplicates(["source", "customer_ID"]))
 
 
 def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +168,13 @@ def blend_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank score of every whole-percent blend of the two out-of-fold files."""
+    pairs = BS.paired_predictions(prediction_files(spark, data_dir), labels(spark, data_dir))
+    stored = sinks.write_versioned(pairs, work_dir(spark, "blend_search"))
+    return BS.blend_scores(spark.read.schema(pairs.schema).parquet(stored))
+
+
 def _oof_scored(spark, data_dir):
     return P.out_of_fold_scored(prediction_files(spark, data_dir), labels(spark, data_dir))
 
@@ -253,7 +284,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> list:
     Stored features and models are found by this, so replaced or added
     files lead to new ones while a stopped run still resumes.
     """
-    return [data_dir, *(sinks.file_listing(spark, table(data_dir, name))
+    return [data_dir, *(sinks.file_listing(spark, delivered(spark, data_dir, name))
                         for name in ("train_statements", "test_statements", "train_labels"))]
 
 
@@ -311,6 +342,12 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_ID", "feature", F.col("value").cast("float").alias("value"), "target")
 
 
+def redundant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of model inputs with a correlation of at least 0.95 in magnitude."""
+    matrix = FE.training_matrix(train_feature_table(spark, data_dir, reuse=True))
+    return RD.redundant_features(matrix, FE.model_inputs(matrix))
+
+
 # ---- cross-validated training and scoring ---------------------------------
 
 def _settings(settings: TR.BoostingSettings, rounds: int | None) -> TR.BoostingSettings:
@@ -412,6 +449,19 @@ def predict_test_numeric(spark: SparkSession, data_dir: str, rounds: int | None
     return _predict_test(spark, data_dir, _settings(TR.NUMERIC_GBT, rounds), "model_b")
 
 
+def submission_from_feeds(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
+    """The blended submission, from features and models made from the feeds as they are now."""
+    own = [job(spark, data_dir, rounds).select(F.lit(name).alias(P.FILE), "customer_ID", "prediction")
+           for name, job in (("test_a", predict_test_categorical), ("test_b", predict_test_numeric))]
+    public = prediction_files(spark, data_dir).where(F.col(P.FILE).isin("public_a", "public_b"))
+    files = public.unionByName(own[0]).unionByName(own[1])
+    out = P.blend(P.aligned_predictions(submission_template(spark, data_dir), files))
+    folder = work_dir(spark, "submission_from_feeds")
+    stored = spark.read.schema(out.schema).parquet(sinks.write_versioned(out, f"{folder}/table"))
+    sinks.write_csv(stored, f"{folder}/csv")
+    return stored
+
+
 # ---- streams -----------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
+# How CSV is written and read: a header, doubled quotes, and white space kept.
+CSV = {"header": "true", "escape": '"', "lineSep": "\n",
+       "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -44,6 +48,13 @@ def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
+def csv_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Path of every ``<name>.csv`` file or folder in ``folder``, by name."""
+    fs, p, _ = _fs(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return {n.removesuffix(".csv"): f"{folder.rstrip('/')}/{n}" for n in sorted(names) if n.endswith(".csv")}
+
+
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
@@ -87,7 +98,7 @@ def read_latest(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Predictions as CSV with a header row and no index column."""
-    return write_versioned(df, path, "csv", header="true")
+    return write_versioned(df, path, "csv", **CSV)
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
