@@ -5,7 +5,8 @@ branch by minwise tokens (the smallest shingle under a random order), so
 similar sets tend to stay together. Nodes are compared exhaustively on those
 tokens, which gives clusters of documents that may be alike, and the full
 sets of each cluster decide. In a node too large for one task, the members
-are compared with one pivot; those far enough from it branch again.
+are compared with one pivot; those far enough from it branch again. A cluster
+too large for one task is compared in blocks, so none of its links is missed.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from panelcraft.llm.shingles import mix, shingle_hashes
 from panelcraft.llm.storage import key_column, run_folder, stored
 
 TREES = 8
+BRANCHES = 2  # next nodes of each document in a large node; one would lose similar pairs with depth
 TOKENS = 32  # minwise tokens per document, shared by the trees' levels
 SMALL_NODE = 4096  # members compared exhaustively
 CLUSTER_DOCUMENTS, CLUSTER_SHINGLES = 16_384, 8_000_000  # whose full sets one task compares
@@ -93,24 +95,16 @@ def confirm(docs: DataFrame, pairs: DataFrame, shingle_words: int, folder: str,
                   .mapInArrow(compare, "a long, b long, shared long, together long"), folder, name)
 
 
-def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose tokens agree often enough to be worth confirming."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
-    equal = F.size(F.filter(F.zip_with("a_tokens", "b_tokens", lambda p, q: p == q), lambda same: same))
-    return (pairs.join(side("b"), "b").join(side("a"), "a")
-            .where(equal >= LIKELY * TOKENS).select("a", "b"))
-
-
-def joined(size: int, like) -> list[tuple[int, int]]:
+def joined(size: int, like, first: int = 0) -> list[tuple[int, int]]:
     """Links (i, j) that join all of ``size`` members that are alike, directly or by others.
 
     ``like(i)`` tells which members are like member i. A member that is in
-    the first one's component when its turn comes needs no comparison: its
-    links to members outside are found when those have their turn.
+    the component of the ``first`` one when its turn comes needs no comparison:
+    its links to members outside are found when those have their turn.
     """
     root, links = np.arange(size), []
-    for i in range(size):
-        if i and root[i] == root[0]:
+    for i in (first, *range(first), *range(first + 1, size)):
+        if i != first and root[i] == root[first]:
             continue
         for j in np.flatnonzero(like(i)):
             if root[j] != root[i]:
@@ -172,7 +166,9 @@ def full_links(docs: DataFrame, groups: DataFrame, percent: int, shingle_words:
                 mark[own] = False
                 return shared * 100 >= percent * (sizes + sizes[i] - shared)
 
-            yield _edges(ids, joined(len(ids), like))
+            # The set of the most common shingles is like the most others.
+            common = np.add.reduceat(np.bincount(flat)[flat], starts) / sizes
+            yield _edges(ids, joined(len(ids), like, int(common.argmax())))
 
     return (key_column(docs, "doc_id", "text").join(groups.select("node", "doc_id"), "doc_id")
             .select("node", "doc_id", "text").repartition("node").sortWithinPartitions("node")
@@ -180,16 +176,26 @@ def full_links(docs: DataFrame, groups: DataFrame, percent: int, shingle_words:
 
 
 def first_nodes(sets: DataFrame) -> DataFrame:
-    """(doc_id, tree, node): where each document goes at the root of each tree."""
+    """(doc_id, places, node): where each document goes at the root of each tree.
+
+    ``places`` are those of the tokens that lead to the node.
+    """
     return sets.select("doc_id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select(
-        "doc_id", "tree", F.xxhash64("tree", "token").alias("node"))
+        "doc_id", F.array("tree").alias("places"), F.xxhash64("tree", "token").alias("node"))
 
 
-def branch(nodes: DataFrame, sets: DataFrame, level: int) -> DataFrame:
-    """The next nodes of (doc_id, tree, node); every level and tree reads another token."""
-    place = F.pmod(F.col("tree") + TREES * level + level * TREES // TOKENS, F.lit(TOKENS))
-    return nodes.join(sets.select("doc_id", "tokens"), "doc_id").select(
-        "doc_id", "tree", F.xxhash64("node", F.get("tokens", place)).alias("node"))
+def branch(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The next nodes of (doc_id, places, node), each by a token not read on the way to it.
+
+    Of two sets that are 80 % alike, 1.6 of the ``BRANCHES`` stay together on
+    average. As that is more than one, some path keeps them together at any depth.
+    """
+    unread = F.array_except(F.sequence(F.lit(0), F.lit(TOKENS - 1)), "places")
+    mixed = F.array_sort(F.transform(unread, lambda p: F.struct(F.xxhash64("places", p).alias("order"), p.alias("place"))))
+    return (nodes.withColumn("next", F.explode(F.slice(mixed, 1, BRANCHES)))
+            .join(sets.select("doc_id", "tokens"), "doc_id")
+            .select("doc_id", F.array_append("places", F.col("next.place")).alias("places"),
+                    F.xxhash64("node", "next.place", F.get("tokens", F.col("next.place"))).alias("node")))
 
 
 def likely_links(sets: DataFrame, folder: str) -> DataFrame:
@@ -206,43 +212,63 @@ def likely_links(sets: DataFrame, folder: str) -> DataFrame:
         side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
         equal = F.size(F.filter(F.zip_with("a_tokens", "doc_id_tokens", lambda p, q: p == q), lambda same: same))
         judged = stored(large.where("doc_id <> a").join(side("doc_id"), "doc_id").join(side("a"), "a")
-                        .select("doc_id", "tree", "node", "a", equal.alias("equal")), folder, f"pivots-{level}")
+                        .select("doc_id", "places", "node", "a", equal.alias("equal")), folder, f"pivots-{level}")
         found.append(judged.where(F.col("equal") >= LIKELY * TOKENS).select("a", F.col("doc_id").alias("b")).distinct())
+        # Where all are linked, nothing is left to find; so it is after LIKELY * TOKENS levels at the latest.
+        unlinked = judged.where(F.col("equal") < LIKELY * TOKENS).select("node").distinct()
         level += 1
-        nodes = branch(judged.where(F.col("equal") < (LIKELY + 0.2) * TOKENS), sets, level)
+        nodes = branch(judged.where(F.col("equal") < (LIKELY + 0.2) * TOKENS).join(unlinked, "node", "left_semi"), sets)
 
 
-def split_links(docs: DataFrame, sets: DataFrame, percent: int, shingle_words: int, folder: str,
-                most_documents: int, most_shingles: int) -> DataFrame:
-    """(a, b) links of documents whose cluster is too large for one task.
+def central(members: DataFrame) -> DataFrame:
+    """(node, a): the member of each node that has the most of the node's most common tokens."""
+    counts = (members.select("node", F.posexplode("tokens").alias("place", "token"))
+              .groupBy("node", "place", "token").agg(F.count("*").alias("n")))
+    common = (counts.groupBy("node", "place").agg(F.max(F.struct("n", "token")).alias("most"))
+              .groupBy("node").agg(F.array_sort(F.collect_list(F.struct("place", "most.token"))).alias("common")))
+    equal = F.size(F.filter(F.zip_with("common", "tokens", lambda c, t: c.token == t), lambda same: same))
+    return members.join(common, "node").groupBy("node").agg(
+        F.max_by("doc_id", F.struct(equal, -F.col("doc_id"))).alias("a"))
 
-    They branch by tokens again until the full sets of a node fit. Members of
-    larger nodes are confirmed against one pivot. Distances obey the triangle
-    inequality: an unlinked member at distance r from the pivot can only link
-    to members at r - near or more, so closer ones need no more comparisons.
+
+def split_links(docs: DataFrame, members: DataFrame, percent: int, shingle_words: int, folder: str,
+                most_documents: int, most_shingles: int) -> DataFrame:
+    """(a, b) that join the members of each node that is too large for one task.
+
+    ``members`` has node, doc_id, n_shingles and tokens. All are compared with
+    one pivot, which links the copies of one original at once. Then every
+    unlinked member is compared with all that it can link to, in pairs of
+    blocks that fit a task. Distances obey the triangle inequality: an unlinked
+    member at distance r from the pivot can only link to members at r - near
+    or more, so closer ones need no more comparisons.
     """
     near = 1 - percent / 100
-    linked = F.col("shared") * 100 >= F.col("together") * percent
-    found, nodes, level = [], first_nodes(sets), 0
-    while True:
-        sizes = (nodes.join(sets.select("doc_id", "n_shingles"), "doc_id").groupBy("node")
-                 .agg(F.min("doc_id").alias("a"), F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")).where("n > 1"))
-        members = stored(nodes.join(sizes, "node"), folder, f"members-{level}")
-        fits = (F.col("n") <= most_documents) & (F.col("shingles") <= most_shingles) | (F.col("n") == 2)
-        found.append(stored(full_links(docs, members.where(fits), percent, shingle_words), folder, f"split-{level}"))
-        large = members.where(~fits & (F.col("doc_id") != F.col("a")))
-        if large.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        pairs = stored(likely(large.select("a", F.col("doc_id").alias("b")).distinct(), sets), folder, f"pairs-{level}")
-        compared = confirm(docs, pairs, shingle_words, folder, f"compared-{level}")
-        found.append(compared.where(linked).select("a", "b"))
-        apart = F.when(F.col("shared").isNull(), 1.0).otherwise(1 - F.col("shared") / F.col("together"))
-        judged = stored(large.join(compared.withColumnRenamed("b", "doc_id"), ["a", "doc_id"], "left").select(
-            "node", "tree", "doc_id", apart.alias("apart"), F.coalesce(linked, F.lit(False)).alias("linked")),
-            folder, f"judged-{level}")
-        reach = judged.where("not linked").groupBy("node").agg((F.min("apart") - near - 1e-9).alias("reach"))
-        level += 1
-        nodes = branch(judged.join(reach, "node").where("not linked or apart >= reach"), sets, level)
+    pivots = stored(central(members), folder, "centres")
+    pairs = stored(members.join(pivots, "node").where("doc_id <> a").select("a", F.col("doc_id").alias("b")), folder, "pairs")
+    compared = confirm(docs, pairs, shingle_words, folder, "compared").distinct()
+    judged = stored(compared.withColumnRenamed("b", "doc_id").join(members.select("doc_id", "n_shingles"), "doc_id").select(
+        "a", "doc_id", "n_shingles", (1 - F.col("shared") / F.col("together")).alias("apart"),
+        (F.col("shared") * 100 >= F.col("together") * percent).alias("linked")), folder, "judged")
+    reach = judged.where("not linked").groupBy("a").agg((F.min("apart") - near - 1e-9).alias("reach"))
+    rest = stored(judged.join(reach, "a").where("not linked or apart >= reach"), folder, "rest")
+
+    def blocks(which: str):  # two of them fit a task
+        return F.ceil(2 * F.greatest(F.expr(f"count_if({which})") / most_documents,
+                                     F.expr(f"sum(if({which}, n_shingles, 0))") / most_shingles))
+
+    # The blocks of unlinked members come first; each meets all others, while linked ones only meet these.
+    parts = rest.groupBy("a").agg(blocks("not linked").alias("first"), blocks("linked").alias("others"))
+    place = F.xxhash64("doc_id")
+    block = F.when(F.col("linked"), F.col("first") + F.pmod(place, F.col("others"))).otherwise(F.pmod(place, F.col("first")))
+    last = F.when(F.col("linked"), F.col("first") - 1).otherwise(F.col("first") + F.col("others") - 1)
+    met = (rest.join(parts, "a").select("a", "doc_id", "first", "others", block.alias("block"),
+                                        F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+           .where("block <> other or first + others = 1")
+           .select("a", "doc_id", F.xxhash64("a", F.least("block", "other"), F.greatest("block", "other")).alias("node")))
+    met = stored(met, folder, "blocks")
+    groups = met.select("node", "doc_id").unionByName(met.select("node", F.col("a").alias("doc_id")).distinct())
+    return judged.where("linked").select("a", F.col("doc_id").alias("b")).unionByName(
+        stored(full_links(docs, groups, percent, shingle_words), folder, "split"))
 
 
 def components(edges: DataFrame, folder: str, name: str) -> DataFrame:
@@ -293,7 +319,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                    .select("node"), folder, "large")
     links = stored(full_links(docs, members.join(large, "node", "left_anti"), percent, shingle_words), folder, "links")
     if not large.isEmpty():
-        inside = stored(sets.join(members.join(large, "node").select("doc_id"), "doc_id"), folder, "inside")
+        inside = stored(sets.join(members.join(large, "node").select("node", "doc_id"), "doc_id"), folder, "inside")
         links = links.unionByName(split_links(docs, inside, percent, shingle_words, folder,
                                               cluster_documents, cluster_shingles))
     groups = components(links, folder, "group")

@@ -65,6 +65,38 @@ def test_chains_copies_and_odd_texts(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_linked_only_through_their_original(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefgh", k=7))
+    # Made up for the test: copies of two texts with four changed words each. Two copies
+    # differ too much from each other; only the original, whose id is not the first, joins them.
+    rows = []
+    for start in (0, 1000):
+        base = [word() for _ in range(200)]
+        for i in range(600):
+            copy = list(base)
+            for at in rng.sample(range(200), 4 if i != 300 else 0):
+                copy[at] = word()
+            rows.append((start + i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates(docs, 3, 85, cluster_documents=50).collect()
+    assert {r.component_id for r in got} == {0, 1000}
+    check(rows, got, 3, 85)
+
+
+def test_chains_in_blocks(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=7))
+    # Made up for the test: a text that changes a word with every step, so that one group
+    # holds texts with nothing in common.
+    text, rows = [word() for _ in range(100)], []
+    for i in range(400):
+        text[rng.randrange(100)] = word()
+        rows.append((i * 7919 % 400, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    check(rows, near_duplicates(docs, 3, 85, cluster_documents=30).collect(), 3, 85)
+
+
 def test_report_on_tables(spark, odd):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{odd}/documents.parquet").collect()]
     check(rows, near_duplicate_report(spark, odd).collect(), 3, 85)
