@@ -1,9 +1,10 @@
 """Language identification by compression.
 
-Each language is a zstandard dictionary made of raw sample text. A text is
-compressed against every dictionary, and the language whose dictionary makes
-it smallest is the prediction; it is marked unreliable when the runner-up
-comes close.
+Each language is a few zstandard dictionaries made of raw sample text. A text
+is compressed against all of them, and the language whose dictionaries make it
+smallest is the prediction; it is marked unreliable when the runner-up comes
+close. A dictionary helps most at the start of what is compressed, so long
+texts are compressed in blocks, and the margin does not shrink with length.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from panelcraft.llm.storage import key_column
 LETTERS = bytes(b if chr(b).isalpha() or b >= 128 else 32 for b in range(256))
 UNKNOWN = "und"
 DICTIONARIES = 3  # per language
-SHORT = 1500  # bytes
+BLOCK = 4000  # bytes of text compressed at a time
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -32,6 +33,12 @@ def letters_only(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(LETTERS).split())
 
 
+def blocks(raw: bytes) -> list[bytes]:
+    """The whole text in equal parts of at most ``BLOCK`` bytes."""
+    size = -(-len(raw) // -(-len(raw) // BLOCK))
+    return [raw[at: at + size] for at in range(0, len(raw), size)]
+
+
 def language_samples(docs: DataFrame, per_language: int = 100,
                      sample_bytes: int = 39_000) -> dict[str, bytes]:
     """Language -> sample text, from at most ``per_language`` labelled documents.
@@ -94,9 +101,8 @@ def predict_language(docs: DataFrame, samples: dict[str, bytes],
                     langs.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                # One dictionary settles a longer text; short ones take the sum over all.
-                used = DICTIONARIES if len(raw) < SHORT else 1
-                sizes = [sum(len(compress(raw)) for compress in own[:used]) for own in coders]
+                parts = blocks(raw)
+                sizes = [sum(len(compress(part)) for compress in own for part in parts) for own in coders]
                 best = min(sizes)
                 langs.append(names[sizes.index(best)])
                 rest = sorted(sizes)[1:] or [best]

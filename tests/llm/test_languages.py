@@ -23,3 +23,16 @@ def test_no_letters_no_samples(spark):
     assert got == [(1, "und"), (2, "und"), (3, "und"), (4, "und"), (5, "en"), (6, "en"), (6, "en")]
     assert {r.lang_pred for r in predict_language(docs, {}).collect()} == {"und"}
     assert predict_language(docs.limit(0), samples).count() == 0
+
+
+def test_long_texts_stay_reliable(spark, odd):
+    docs = spark.read.parquet(f"{odd}/../sf0.01/documents.parquet")
+    samples = language_samples(docs.where(~held_out()))
+    texts = {}
+    for r in docs.where(held_out()).where("lang is not null and text is not null").orderBy("doc_id").collect():
+        texts.setdefault(r.lang, []).append(r.text)
+    # Made up for the test: all held-out texts of a language as one, repeated in part to 200,000 characters.
+    long = [(i, (" ".join(own) * 200)[:200_000], lang) for i, (lang, own) in enumerate(sorted(texts.items()))]
+    got = predict_language(spark.createDataFrame(long, "doc_id long, text string, lang string"), samples).collect()
+    assert [r.lang_pred for r in sorted(got, key=lambda r: r.doc_id)] == [lang for _, _, lang in long]
+    assert all(r.reliable for r in got), got
