@@ -9,6 +9,7 @@ texts are compressed in blocks, and the margin does not shrink with length.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,29 +40,40 @@ def blocks(raw: bytes) -> list[bytes]:
     return [raw[at: at + size] for at in range(0, len(raw), size)]
 
 
+def even_starts(texts: list[bytes], total: int) -> list[bytes]:
+    """The starts of all texts that fill ``total`` bytes; short texts leave their rest to the others."""
+    starts, room = list(texts), total
+    for done, i in enumerate(sorted(range(len(texts)), key=lambda i: len(texts[i]))):
+        starts[i] = texts[i][:room // (len(texts) - done)]
+        room -= len(starts[i])
+    return starts
+
+
 def language_samples(docs: DataFrame, per_language: int = 100,
                      sample_bytes: int = 39_000) -> dict[str, bytes]:
     """Language -> sample text, from at most ``per_language`` labelled documents.
 
     The documents are the first by a hash of their id, picked before any text
-    is read; the sample takes an even share of each.
+    is read; the sample takes an even share of each, in the order of the hash.
     """
     spark = docs.sparkSession
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-              .select("doc_id", "lang").collect())
+              .select("doc_id", "lang", "n").collect())
     if not chosen:
         return {}
-    ids = spark.createDataFrame([(r.doc_id,) for r in chosen], "doc_id long")
-    share = 4 * sample_bytes // per_language
-    texts = (docs.join(F.broadcast(ids), "doc_id").where("text is not null")
-             .select("lang", "doc_id", F.substring("text", 1, share).alias("text"))
-             .distinct().collect())
-    samples: dict[str, bytes] = {}
-    for row in sorted(texts, key=lambda r: (r.lang, r.doc_id)):
-        samples[row.lang] = samples.get(row.lang, b"") + b" " + letters_only(row.text)[:share]
-    return {lang: text[:sample_bytes] for lang, text in sorted(samples.items())}
+    count = Counter(r.lang for r in chosen)
+    # Four times the even share, as other documents may be short.
+    ids = spark.createDataFrame([(r.doc_id, r.lang, r.n, 4 * sample_bytes // count[r.lang]) for r in chosen],
+                                "doc_id long, lang string, n int, share int")
+    texts = (docs.join(F.broadcast(ids), ["doc_id", "lang"]).where("text is not null")
+             .groupBy("lang", "doc_id", F.expr("substring(text, 1, share)").alias("text"))
+             .agg(F.min("n").alias("n")).collect())
+    found: dict[str, list[bytes]] = {}
+    for row in sorted(texts, key=lambda r: (r.lang, r.n, r.text)):
+        found.setdefault(row.lang, []).append(letters_only(row.text))
+    return {lang: b" ".join(even_starts(own, sample_bytes - len(own) + 1)) for lang, own in found.items()}
 
 
 def predict_language(docs: DataFrame, samples: dict[str, bytes],

@@ -36,3 +36,13 @@ def test_long_texts_stay_reliable(spark, odd):
     got = predict_language(spark.createDataFrame(long, "doc_id long, text string, lang string"), samples).collect()
     assert [r.lang_pred for r in sorted(got, key=lambda r: r.doc_id)] == [lang for _, _, lang in long]
     assert all(r.reliable for r in got), got
+
+
+def test_samples_hold_an_even_share_of_all_documents(spark):
+    # Made up for the test: 100 long texts, each of one word of its own, and a short one.
+    names = [chr(97 + i // 10) + chr(97 + i % 10) * 3 for i in range(100)]
+    rows = [(i, f"{name} " * (1000 if i else 10), "en") for i, name in enumerate(names)]
+    sample = language_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["en"]
+    assert len(sample) == 39_000
+    held = [sample.count(name.encode()) for name in names]
+    assert held[0] == 10 and min(held[1:]) >= 77 and max(held) <= 79
