@@ -59,38 +59,71 @@ def literal_score(value: str) -> float:
     return min(1.0, bits / 3.5) * (1.0 if mixed == 2 else 0.7)
 
 
-def assigned_secrets(text: str, threshold: float = 0.5) -> list[tuple[int, int]]:
-    """Spans of literals that sensitive names are given, directly or through constants."""
-    constants: dict[str, list[tuple[int, int]]] = {}
-    found, after = set(), 0
+def assignments(text: str) -> list[tuple[str, list[tuple[int, int] | int], tuple[int, int] | None]]:
+    """(name, parts, word) of every assignment, in text order.
+
+    A part is the span of a literal, or the index of the assignment that gives
+    a constant its value: the last one before its use, or else the first one
+    after it. ``word`` is the span of a first value without quotes.
+    """
+    read, last, first, after = [], {}, {}, 0
     for op in OPERATOR.finditer(text):
         if op.start() < after:
             continue  # inside the literal of the assignment before
         name = NAME_BACKWARDS.match(text[max(after, op.start() - 100): op.start()][::-1])
         if not name:
             continue
-        name, spans, at = name[1][::-1], [], op.end()
+        name, parts, word, end, at = name[1][::-1], [], None, 0, op.end()
+        valued = False
         while part := LITERAL.match(text, at):
             group = part.lastindex
             at = part.end()
             if group is None:
                 break
             if group < 3:
-                spans.append(part.span(group))
-            elif part[3] in constants:
-                spans += constants[part[3]]
-            elif not spans:
-                spans.append(part.span(3))
+                parts.append(part.span(group))
+                valued, end = True, part.end(group)
+            elif part[3] in last:
+                parts.append(last[part[3]])
+                valued = True
+            else:
+                parts.append(part[3])  # perhaps a constant that comes later
+                if not valued:
+                    valued, word, end = True, part.span(3), part.end(3)
             plus = PLUS.match(text, at)
             if not plus or not plus[0].strip():
                 break
             at = plus.end()
-        if spans:
-            constants[name] = spans[:16]
-            after = max(op.end(), min(at, max(e for _, e in spans)))
-            whole = "".join(text[b:e] for b, e in spans)
-            if name_score(name) * literal_score(whole) >= threshold:
-                found.update(spans)
+        if valued:
+            last[name] = len(read)
+            first.setdefault(name, len(read))
+            after = max(op.end(), min(at, end))
+            read.append((name, parts, word))
+    for i, (_, parts, word) in enumerate(read):
+        given = [first.get(p, i) if isinstance(p, str) else p for p in parts]
+        parts[:] = [word if g == i else g for n, g in enumerate(given) if g != i or word and n == 0]
+    return read
+
+
+def assigned_secrets(text: str, threshold: float = 0.5) -> list[tuple[int, int]]:
+    """Spans of literals that sensitive names are given, directly or through constants."""
+    read, found = assignments(text), set()
+    for i, (name, parts, word) in enumerate(read):
+        score = name_score(name)
+        if score < threshold:
+            continue
+        spans, seen, ahead = {}, {i}, parts[::-1]
+        while ahead:
+            part = ahead.pop()
+            if isinstance(part, tuple):
+                spans[part] = None
+            elif part not in seen:
+                seen.add(part)
+                ahead += read[part][1][::-1]
+        if not spans and word:
+            spans[word] = None  # names that only stand for each other
+        if score * literal_score("".join(text[b:e] for b, e in spans)) >= threshold:
+            found.update(spans)
     return sorted(found)
 
 
