@@ -37,18 +37,18 @@ class Powers:
                 setattr(cls, name, np.cumprod(powers, dtype=np.uint64))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word, index of each text's first word and the end).
+def hashed_words(texts: pa.Array, separator: np.ndarray):
+    """(hash, begin and end of every word, index of each text's first word and the end, all bytes).
 
-    Words are runs of characters other than space and U+0009 to U+000D, with
-    A to Z lower-cased. Null texts have no words.
+    Words are runs of bytes for which ``separator``, a table of 256, is false;
+    A to Z count as lower-case. Null texts have no words.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset: texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)[offsets[0]: offsets[-1]]
     offsets = offsets - offsets[0]
-    space = _SPACE[data]
+    space = separator[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate([[True], space[:-1]]) | edge[:-1] if len(data) else edge[:0]
@@ -65,7 +65,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         begin, end = starts[first:last] - low, ends[first:last] - low
         hashes[first:last] = mix((sums[end] - sums[begin]) * Powers.down[begin])
         first = last
-    return hashes, np.searchsorted(starts, offsets)
+    return hashes, starts, ends, np.searchsorted(starts, offsets), data
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word, index of each text's first word and the end).
+
+    Words are runs of characters other than space and U+0009 to U+000D, with
+    A to Z lower-cased. Null texts have no words.
+    """
+    hashes, _, _, bounds, _ = hashed_words(texts, _SPACE)
+    return hashes, bounds
 
 
 def shingle_hashes(texts: pa.Array, size: int) -> list[np.ndarray]:
