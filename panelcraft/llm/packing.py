@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -189,17 +190,19 @@ def packing_plan(counts: np.ndarray, capacity: int) -> np.ndarray:
     return np.array(sorted(plan), np.int64).reshape(-1, 5)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048,
-                   folder: str | None = None) -> DataFrame:
-    """All documents in as few sequences of ``capacity`` tokens as best-fit decreasing needs.
+def stored_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048,
+                  folder: str | None = None) -> DataFrame:
+    """``token_pieces``, written once: planning and placing read them again."""
+    return stored(token_pieces(docs, tokenizer_path, end_id, capacity),
+                  folder or run_folder(docs.sparkSession, "packing"), "pieces", compression="zstd")
+
+
+def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to stored pieces, by best-fit decreasing.
 
-    Returns the pieces of ``token_pieces`` with ``sequence_id`` and ``offset``, the
-    piece's place there; a sequence has no gaps. Repeated rows are packed each
-    on their own, null ids stay null, and an empty table gives no pieces.
+    The number of pieces of each length in earlier partitions travels to the
+    rows in a join, so leave ``ids`` out beforehand where they aren't needed.
     """
-    spark = docs.sparkSession
-    pieces = stored(token_pieces(docs, tokenizer_path, end_id, capacity), folder or run_folder(spark, "packing"),
-                    "pieces", compression="zstd")
     held = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = held.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
@@ -208,25 +211,30 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
         counts[row["length"]] = row["n"]
     plan = packing_plan(counts, capacity)
     # Piece numbers stay far below 2^40, so one sorted key finds a piece's row.
-    keys = (plan[:, 0] << 40) + plan[:, 1]
-    places = spark.sparkContext.broadcast((keys, plan))
+    places = pieces.sparkSession.sparkContext.broadcast(((plan[:, 0] << 40) + plan[:, 1], plan))
 
-    def place(length, number):
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
         keys, plan = places.value
         length, number = length.to_numpy(np.int64), number.to_numpy(np.int64)
         _, first, each, sequence, offset = plan[np.searchsorted(keys, (length << 40) + number, "right") - 1].T
-        return _frame(sequence + (number - first) // each, offset + (number - first) % each * length)
+        return pd.DataFrame({"sequence_id": sequence + (number - first) // each,
+                             "offset": offset + (number - first) % each * length})
 
-    at = F.pandas_udf(place, "sequence_id long, offset long")
-    return (pieces.join(before, ["part", "length"])
-            .withColumn("at", at("length", F.col("place") + F.col("before")))
-            .select("doc_id", "piece", "start", F.col("length").cast("long"), "ids", "at.sequence_id", "at.offset"))
+    at = F.pandas_udf(place, "sequence_id long, offset long")("length", F.col("place") + F.col("before"))
+    kept = [c for c in pieces.columns if c not in ("part", "place")]
+    return pieces.join(before, ["part", "length"]).withColumn("at", at).select(*kept, "at.sequence_id", "at.offset")
 
 
-def _frame(sequence: np.ndarray, offset: np.ndarray):
-    import pandas as pd
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048,
+                   folder: str | None = None) -> DataFrame:
+    """All documents in as few sequences of ``capacity`` tokens as best-fit decreasing needs.
 
-    return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+    Returns the pieces of ``token_pieces`` (doc_id, piece, start, length, ids) with
+    ``sequence_id`` and ``offset``, the piece's place there; a sequence has no gaps.
+    Repeated rows are packed each on their own, null ids stay null, and an empty
+    table gives no pieces.
+    """
+    return place_pieces(stored_pieces(docs, tokenizer_path, end_id, capacity, folder), capacity)
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
@@ -239,6 +247,7 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
 def packing_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every piece of every document with its place in a sequence of at most 2,048 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    packed = pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), path, end_id=0)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
-                         "sequence_id", "offset")
+    pieces = stored_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet"), path, end_id=0)
+    return place_pieces(pieces.select(
+        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"), "part", "place"))
