@@ -27,7 +27,7 @@ from panelcraft.llm.storage import run_folder, stored
 UNKNOWN = "und"  # stands for a missing language
 PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 SEPARATORS = PIECE_ENDS | np.isin(np.arange(256), [9, 32])
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 23
 FILTER_BITS = 27  # a filter takes 16 MB, whatever the corpus
 NO_WORD = 0
 
@@ -54,7 +54,7 @@ class Words:
         self.lang = np.repeat(langs.indices.to_numpy(), np.diff(bounds))
         seeds, *_ = hashed_words(pc.binary_join_element_wise("lang", self.langs, "="), np.zeros(256, bool))
         self.keys = np.maximum(mix(hashes ^ seeds[self.lang]), 1) if len(hashes) else hashes
-        marks = np.r_[0, np.cumsum(PIECE_ENDS[self.data], dtype=np.int64)]
+        marks = np.r_[np.int32(0), np.cumsum(PIECE_ENDS[self.data], dtype=np.int32)]
         together = marks[self.starts[1:]] == marks[self.ends[:-1]]  # the next word is in the same piece
         self.together = np.r_[together, False][: len(hashes)]
         self.together[bounds[1:][bounds[1:] > 0] - 1] = False
