@@ -377,6 +377,8 @@ def _cv(spark: SparkSession, data_dir: str, settings, model_name: str,
     sinks.write_versioned(cv.fold_scores, f"{folder}/fold_scores")
     sinks.write_versioned(E.checkpoint_selection(E.validation_series(cv.log)),
                           f"{folder}/checkpoints")
+    if not sinks.path_exists(spark, f"{folder}/FINISHED"):
+        sinks.write_text_file(spark, f"{folder}/FINISHED", "predictions, scores and checkpoints are written")
     return cv
 
 
@@ -389,13 +391,12 @@ def numeric_cv(spark: SparkSession, data_dir: str, rounds: int | None = None) ->
 
 
 def _fold_models(spark: SparkSession, data_dir: str, settings, model_name: str):
-    """The saved fold models and their folder; they are trained only if some are missing."""
+    """The saved fold models and their folder; an unfinished or missing run is finished first."""
     folder = _model_folder(spark, data_dir, settings, model_name)
-    try:
+    if sinks.path_exists(spark, f"{folder}/FINISHED"):
         return TR.load_folds(spark, folder), folder
-    except FileNotFoundError:
-        cv = _cv(spark, data_dir, settings, model_name)
-        return list(zip(cv.models, cv.meta, strict=True)), folder
+    cv = _cv(spark, data_dir, settings, model_name)
+    return list(zip(cv.models, cv.meta, strict=True)), folder
 
 
 def train_categorical_gbt_cv(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:

@@ -1,22 +1,22 @@
 """Cross-validated boosted-tree default models on Spark ML.
 
 Each fold model is a ``PipelineModel`` (optional category indexing, vector
-assembly, ``GBTClassifier``) fitted on the other folds.  Around the fit:
-
-* **staged scores** -- the margin after each boosting round is the running
-  weighted sum of the per-tree outputs, so one ``transform`` that finds each
-  tree's leaf gives every round's prediction; rank score and log
-  loss per (fold, dataset, round) come from the distributed ranking helper;
-* **best round** -- early stopping on the validation rank score is applied
-  to that log afterwards (``eval_log.early_stopping``), and predictions of a
-  model cut at its best round use only its first trees;
-* **storage** -- each fold's pipeline, its feature order and best round are
-  committed under a model folder; a rerun loads committed folds instead of
-  refitting them, so a stopped run resumes where it stopped.
-
-Spark's GBT does plain gradient boosting: no DART, no leaf-wise growth, no L2
-leaf penalty, so predictions are of the same kind as, not equal to, other
-boosting libraries'.
+assembly, boosted trees) fitted on the other folds.  Boosting runs in stored
+blocks of rounds:
+
+* **a fit** grows a few trees at once on the current residuals, each on its own
+  sample of rows and features (a round is one tree);
+* **a block** of rounds is stored with its trees, every customer's margin after
+  it, and rank score and log loss per round.  A stopped run goes on after the
+  last stored block of each fold;
+* **early stopping** looks at the validation rank score after every block and
+  ends the fit once it has stalled; predictions then use the first trees only,
+  up to the best round;
+* **a fold** is committed last, with its pipeline, feature order and best round.
+
+Folds are fitted side by side: on small data a tree is mostly waiting time.
+Spark's trees grow level by level and have no L2 leaf penalty, so predictions
+are of the same kind as, not equal to, other boosting libraries'.
 """
 
 from __future__ import annotations
@@ -24,22 +24,32 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.wrapper import JavaParams
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.operators import eval_log as E
 from panelcraft.operators import metrics as M
+from panelcraft.operators.round_scores import round_scores
 from panelcraft.sources import sinks
 
 KEY, TARGET, FOLD = "customer_ID", "target", "fold"
+# Every task of a fit totals all splits of all features, so each gets many rows.
+PARTITION_ROWS = 10_000
+LOG = "model_name string, fold int, iteration int, dataset string, metric string, value double"
 
 
 @dataclass(frozen=True)
@@ -56,6 +66,8 @@ class BoostingSettings:
     seed: int = 42
     max_bins: int = 32
     early_stopping_patience: int | None = None
+    trees_per_fit: int = 10   # rounds whose trees see the same residuals
+    block_rounds: int = 100   # rounds between two stored states
 
 
 # A categorical-split model: learning rate 0.0075, leaves of at least 40 rows,
@@ -63,7 +75,7 @@ class BoostingSettings:
 # leaves.  The round budget is a run-time choice (``with_rounds``).
 CATEGORICAL_GBT = BoostingSettings(
     max_iter=11_500, step_size=0.0075, max_depth=7, subsampling_rate=0.5,
-    feature_subset="0.2", min_instances_per_node=40, categorical=True)
+    feature_subset="0.2", min_instances_per_node=40, categorical=True, trees_per_fit=25)
 # A depth-limited all-numeric model: depth 8, learning rate 0.02, 88% of rows
 # and 50% of features per tree, early stopping with patience 600.
 NUMERIC_GBT = BoostingSettings(
@@ -76,8 +88,8 @@ def with_rounds(settings: BoostingSettings, rounds: int) -> BoostingSettings:
     return replace(settings, max_iter=rounds)
 
 
-def _pipeline(features: list[str], categorical: list[str],
-              settings: BoostingSettings) -> Pipeline:
+def _preparation(features: list[str], categorical: list[str], settings: BoostingSettings) -> Pipeline:
+    """Index the categorical features, if any, and assemble the input vector."""
     stages = []
     inputs = list(features)
     if settings.categorical and categorical:
@@ -85,18 +97,37 @@ def _pipeline(features: list[str], categorical: list[str],
         stages.append(StringIndexer(inputCols=categorical, outputCols=indexed,
                                     handleInvalid="keep", stringOrderType="alphabetAsc"))
         inputs = [f"{c}__idx" if c in categorical else c for c in features]
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features",
-                                  handleInvalid="keep"))
-    stages.append(GBTClassifier(
-        featuresCol="features", labelCol="label", maxIter=settings.max_iter,
-        stepSize=settings.step_size, maxDepth=settings.max_depth,
-        subsamplingRate=settings.subsampling_rate,
-        featureSubsetStrategy=settings.feature_subset,
-        minInstancesPerNode=settings.min_instances_per_node,
-        maxBins=settings.max_bins, seed=settings.seed))
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
     return Pipeline(stages=stages)
 
 
+def _trees(model) -> list:
+    """The fitted trees of an ensemble, as JVM objects."""
+    return list(model._java_obj.trees())
+
+
+@lru_cache(1)
+def _model_classes(jvm) -> tuple:
+    """Looked up once: finding a class by its dotted name searches every jar."""
+    ml = jvm.org.apache.spark.ml
+    return ml.classification.GBTClassificationModel, ml.regression.DecisionTreeRegressionModel, jvm.double
+
+
+def boosted(spark: SparkSession, trees: list, step_size: float) -> GBTClassificationModel:
+    """A boosted classifier made of regression trees that all weigh ``step_size``."""
+    ensemble, tree, number = _model_classes(spark.sparkContext._jvm)
+    array = JavaParams._new_java_array
+    return GBTClassificationModel(ensemble(f"boosted_{uuid4().hex}", array(trees, tree),
+                                           array([float(step_size)] * len(trees), number)))
+
+
+def first_rounds(spark: SparkSession, gbt: GBTClassificationModel, rounds: int | None) -> GBTClassificationModel:
+    """The model cut after ``rounds`` trees (all of them if None)."""
+    if rounds is None or rounds >= len(gbt.treeWeights):
+        return gbt
+    return boosted(spark, _trees(gbt)[:rounds], gbt.treeWeights[0])
+
+
 def gbt_of(model: PipelineModel) -> GBTClassificationModel:
     return model.stages[-1]
 
@@ -125,33 +156,37 @@ def leaf_values(gbt: GBTClassificationModel) -> np.ndarray:
     return out
 
 
-def add_margins(gbt: GBTClassificationModel, rows: DataFrame, vector: str, rounds: int,
-                name: str, every: bool = False) -> DataFrame:
-    """Add the margin after ``rounds`` trees, or with ``every`` the array of all up to it.
+def add_margin(gbt: GBTClassificationModel, rows: DataFrame, vector: str, name: str) -> DataFrame:
+    """Add the model's margin (half the log-odds of class 1) for the input vector."""
+    scored = (gbt.copy().setFeaturesCol(vector).setRawPredictionCol("_raw").setPredictionCol("")
+              .setProbabilityCol("").transform(rows))
+    return scored.select(*rows.columns, vector_to_array("_raw")[1].alias(name))
+
+
+def add_staged_margins(gbt: GBTClassificationModel, rows: DataFrame, vector: str, name: str) -> DataFrame:
+    """Add the array of margins after each of the model's trees.
 
     One transform finds the leaf each tree sends a row to, and the leaves'
-    outputs are looked up, so the plan is the same for any number of rounds.
+    outputs are looked up, so the plan is the same for any number of trees.
     """
-    values = leaf_values(gbt)[:rounds]
+    values = leaf_values(gbt)
     trees = np.arange(len(values))
 
     def margins(leaves: pd.Series) -> pd.Series:
-        chosen = values[trees, np.stack(leaves.to_numpy())[:, : len(trees)].astype(int)] \
-            if len(leaves) else np.zeros((0, len(trees)))
-        return pd.Series(list(chosen.cumsum(1)) if every else chosen.cumsum(1)[:, -1])
+        chosen = values[trees, np.stack(leaves.to_numpy()).astype(int)] if len(leaves) else np.zeros((0, 1))
+        return pd.Series(list(chosen.cumsum(1)))
 
     found = (gbt.copy().setFeaturesCol(vector).setLeafCol("_leaf").setPredictionCol("")
              .setRawPredictionCol("").setProbabilityCol("").transform(rows))
-    lookup = F.pandas_udf(margins, "array<double>" if every else "double")
+    lookup = F.pandas_udf(margins, "array<double>")
     return found.select(*rows.columns, lookup(vector_to_array("_leaf")).alias(name))
 
 
 def staged_margins(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns (default: all of ``df``) and ``margins``, one per round."""
-    gbt = gbt_of(model)
     keep = list(df.columns) if keep is None else list(keep)
     rows = _vector_rows(model, df, keep, "_vec")
-    return add_margins(gbt, rows, "_vec", len(gbt.treeWeights), "margins", every=True).drop("_vec")
+    return add_staged_margins(gbt_of(model), rows, "_vec", "margins").drop("_vec")
 
 
 def probability_from_margin(margin) -> F.Column:
@@ -171,7 +206,7 @@ def predict(model: PipelineModel, df: DataFrame, rounds: int | None = None,
         scored = model.transform(df)
         return scored.select(*keep, vector_to_array("probability")[1].alias("prediction"))
     rows = _vector_rows(model, df, keep, "_vec")
-    out = add_margins(gbt_of(model), rows, "_vec", rounds, "_margin")
+    out = add_margin(first_rounds(df.sparkSession, gbt_of(model), rounds), rows, "_vec", "_margin")
     return out.select(*keep, probability_from_margin(F.col("_margin")).alias("prediction"))
 
 
@@ -227,26 +262,79 @@ class CrossValidation:
     fold_scores: DataFrame  # model_name, fold (null: the mean over folds), rank_score
 
 
-def _staged_log(model_name: str, fold: int, model: PipelineModel, data: DataFrame,
-                features: list[str]) -> DataFrame:
-    """Rank score and log loss per round on the fold's train and valid rows."""
-    rows = data.select(KEY, TARGET, FOLD, *features).withColumn(
-        "dataset", F.when(F.col(FOLD) == fold, F.lit("valid")).otherwise(F.lit("train")))
-    staged = staged_margins(model, rows, keep=[KEY, TARGET, "dataset"])
-    long = staged.select(KEY, TARGET, "dataset", F.posexplode("margins").alias("iteration", "m"))
-    long = long.select(KEY, TARGET, "dataset", "iteration",
-                       probability_from_margin(F.col("m")).alias("prediction"))
-    # Materialize the per-round predictions once: the ranking below runs a
-    # few jobs over them, and each would otherwise replay every tree.
-    long = long.checkpoint(eager=True)
-    groups = ["dataset", "iteration"]
-    scores = M.rank_metrics(M.lorenz_curve(long, groups), groups).select(
-        *groups, F.lit("rank_score").alias("metric"), F.col("score").alias("value"))
-    losses = M.log_loss(long, groups).select(
-        *groups, F.lit("binary_logloss").alias("metric"), F.col("log_loss").alias("value"))
-    return scores.unionByName(losses).select(
-        F.lit(model_name).alias("model_name"), F.lit(fold).cast("int").alias("fold"),
-        F.col("iteration").cast("int").alias("iteration"), "dataset", "metric", "value")
+def _stored_blocks(spark: SparkSession, fold_dir: str) -> list[dict]:
+    """What each committed block of a fold's rounds holds, in order."""
+    blocks = []
+    while (text := sinks.read_text_file(spark, f"{fold_dir}/block-{len(blocks):05d}.json")) is not None:
+        blocks.append(json.loads(text))
+    return blocks
+
+
+def _fit_block(rows: DataFrame, fold: int, settings: BoostingSettings, model_name: str, fold_dir: str,
+               number: int, before: dict | None) -> dict:
+    """Fit, score and store the next block of rounds; returns what was committed.
+
+    ``rows`` has the key, target, fold and input vector of every customer.
+    """
+    spark = rows.sparkSession
+    done = before["rounds"] if before else 0
+    based = (rows.join(spark.read.parquet(before["margins"]), KEY) if before
+             else rows.withColumn("base", F.lit(0.0)))
+    forest = RandomForestRegressor(
+        featuresCol="features", labelCol="residual", maxDepth=settings.max_depth, bootstrap=False,
+        subsamplingRate=settings.subsampling_rate, featureSubsetStrategy=settings.feature_subset,
+        minInstancesPerNode=settings.min_instances_per_node, maxBins=settings.max_bins)
+    trees, size = [], min(settings.block_rounds, settings.max_iter - done)
+    side = F.col(TARGET) * 2.0 - 1.0
+    while len(trees) < size:
+        train = based.where(F.col(FOLD) != fold)
+        train = (add_margin(boosted(spark, trees, settings.step_size), train, "features", "more") if trees
+                 else train.withColumn("more", F.lit(0.0)))
+        # The negative gradient of the logistic loss 2 log(1 + exp(-2 y m)).
+        residual = 4.0 * side / (1.0 + F.exp(2.0 * side * (F.col("base") + F.col("more"))))
+        forest.setNumTrees(min(settings.trees_per_fit, size - len(trees))).setSeed(settings.seed + done + len(trees))
+        trees += _trees(forest.fit(train.select("features", residual.alias("residual"))))
+
+    folder = f"{fold_dir}/blocks/{uuid4().hex}"  # a stopped attempt is never read
+    block = {"rounds": done + size, "model": f"{folder}/model", "margins": f"{folder}/margins", "log": f"{folder}/log"}
+    model = boosted(spark, trees, settings.step_size)
+    model.save(block["model"])
+    staged = add_staged_margins(model, based, "features", "found").select(
+        KEY, TARGET, F.when(F.col(FOLD) == fold, "valid").otherwise("train").alias("dataset"),
+        F.transform("found", lambda m: m + F.col("base")).alias("margins")).persist(StorageLevel.MEMORY_AND_DISK)
+    staged.select(KEY, F.element_at("margins", -1).alias("base")).write.parquet(block["margins"])
+    scores = round_scores(staged, KEY).melt(["dataset", "iteration"], var_name="metric")
+    staged.unpersist()
+    log = [(model_name, fold, int(r.iteration) + done, r.dataset, r.metric, None if np.isnan(r.value) else float(r.value))
+           for r in scores.itertuples()]
+    spark.createDataFrame(log, LOG).coalesce(1).write.parquet(block["log"])
+    sinks.write_text_file(spark, f"{fold_dir}/block-{number:05d}.json", json.dumps(block))
+    return block
+
+
+def _best_round(log: DataFrame, patience: int) -> tuple[int | None, bool]:
+    """(trees up to the best validation score, whether it has stalled)."""
+    stop = E.early_stopping(E.validation_series(log).where(F.col(E.VALUE).isNotNull()), patience).first()
+    if stop is None:
+        return None, False
+    return stop["trees"], stop["stop_iteration"] - stop["best_iteration"] >= patience
+
+
+def _fit_fold(rows: DataFrame, fold: int, preparation: PipelineModel, settings: BoostingSettings,
+              model_name: str, folder: str, meta: dict) -> None:
+    """Boost one fold from its last stored block to its end, and commit it."""
+    spark, fold_dir = rows.sparkSession, _fold_dir(folder, fold)
+    blocks, best, patience = _stored_blocks(spark, fold_dir), None, settings.early_stopping_patience
+    while True:
+        stalled = False
+        if blocks and patience is not None:
+            best, stalled = _best_round(spark.read.parquet(*[b["log"] for b in blocks]), patience)
+        if stalled or (blocks and blocks[-1]["rounds"] >= settings.max_iter):
+            break
+        blocks.append(_fit_block(rows, fold, settings, model_name, fold_dir, len(blocks), blocks[-1] if blocks else None))
+    trees = [tree for b in blocks for tree in _trees(GBTClassificationModel.load(b["model"]))]
+    model = PipelineModel([*preparation.stages, boosted(spark, trees, settings.step_size)])
+    commit_fold(spark, folder, fold, model, {**meta, "fold": fold, "best_rounds": best, "logs": [b["log"] for b in blocks]})
 
 
 def cross_validate(matrix: DataFrame, folds: DataFrame, features: list[str],
@@ -257,62 +345,46 @@ def cross_validate(matrix: DataFrame, folds: DataFrame, features: list[str],
     ``matrix`` is the imputed training matrix (key, target, features) and
     ``folds`` maps each key to its fold.  The joined input is written once
     as a table in the model folder (under the shared checkpoint folder), so
-    every fit and scoring pass reads stored rows instead of recomputing the
-    feature plan, and a resumed run reads the stored table.  A written table
-    rather than ``checkpoint()``: the wide rows are computed once, not once
-    to count and again to save.
+    a resumed run reads the stored table.  Input vectors are dealt by customer
+    and kept, so the margins that join them after each block are all that moves.
     """
     spark = matrix.sparkSession
     stored = f"{folder}/input"
     if sinks.latest_version(spark, stored) is None:
-        sinks.write_versioned(matrix.join(folds.select(KEY, FOLD), KEY)
-                              .withColumn("label", F.col(TARGET).cast("double")), stored)
+        sinks.write_versioned(matrix.join(folds.select(KEY, FOLD), KEY), stored)
     data = sinks.read_latest(spark, stored)
     if settings.categorical and categorical:
         codes = data.agg(*[F.count_distinct(c).alias(c) for c in categorical]).first()
-        # One bin per code, and one for codes that a fold has not seen.
+        # One bin per code, and one for codes that training rows don't have.
         settings = replace(settings, max_bins=max(settings.max_bins, max(codes) + 2))
-    pipe = _pipeline(features, categorical, settings)
-    models, metas, oofs, logs = [], [], [], []
-    for k in range(n_folds):
-        found = committed_fold(spark, folder, k)
-        if found is None:
-            model = pipe.fit(data.where(F.col(FOLD) != k))
-            log = _staged_log(model_name, k, model, data, features).checkpoint(eager=True)
-            best = None
-            if settings.early_stopping_patience is not None:
-                stop = E.early_stopping(
-                    E.validation_series(log), settings.early_stopping_patience).collect()
-                best = int(stop[0]["trees"]) if stop else None
-            meta = commit_fold(spark, folder, k, model, {
-                "model_name": model_name, "fold": k, "features": features,
-                "categorical": categorical, "best_rounds": best,
-                "settings": asdict(settings)})
-            sinks.write_versioned(log, f"{folder}/fold={k}/log")
-        else:
-            model, meta = found
-            log = sinks.read_latest(spark, f"{folder}/fold={k}/log")
-        valid = data.where(F.col(FOLD) == k).select(KEY, TARGET, FOLD, *features)
-        oofs.append(predict(model, valid, meta["best_rounds"], keep=[KEY, TARGET, FOLD])
-                    .select(KEY, F.col(TARGET).cast("tinyint").alias(TARGET),
-                            F.col(FOLD).cast("int").alias(FOLD), "prediction"))
-        models.append(model)
-        metas.append(meta)
-        logs.append(log)
-    oof = oofs[0]
-    for o in oofs[1:]:
-        oof = oof.unionByName(o)
+    preparation = _preparation(features, categorical, settings).fit(data)
+    rows = (preparation.transform(data).select(KEY, TARGET, FOLD, "features")
+            .repartition(-(-data.count() // PARTITION_ROWS) or 1, KEY)
+            .sortWithinPartitions(KEY).persist(StorageLevel.MEMORY_AND_DISK))
+    meta = {"model_name": model_name, "features": features, "categorical": categorical, "settings": asdict(settings)}
+    missing = [k for k in range(n_folds) if not sinks.path_exists(spark, f"{_fold_dir(folder, k)}/COMMITTED.json")]
+    fit = inheritable_thread_target(spark)(lambda k: _fit_fold(rows, k, preparation, settings, model_name, folder, meta))
+    with ThreadPoolExecutor(n_folds) as pool:
+        list(pool.map(fit, missing))
+    found = load_folds(spark, folder, n_folds)
+    oof = None
+    for k, (model, fold_meta) in enumerate(found):
+        gbt = first_rounds(spark, gbt_of(model), fold_meta["best_rounds"])
+        scored = add_margin(gbt, rows.where(F.col(FOLD) == k), "features", "margin").select(
+            KEY, F.col(TARGET).cast("tinyint").alias(TARGET), F.col(FOLD).cast("int").alias(FOLD),
+            probability_from_margin(F.col("margin")).alias("prediction"))
+        oof = scored if oof is None else oof.unionByName(scored)
     # Scoring the folds ranks these rows in a few jobs, and callers store
     # them too: materialize once instead of replaying every fold's trees.
     oof = oof.checkpoint(eager=True)
-    log = logs[0]
-    for lg in logs[1:]:
-        log = log.unionByName(lg)
+    rows.unpersist()
+    log = spark.read.parquet(*[path for _, fold_meta in found for path in fold_meta["logs"]])
     per_fold = M.rank_metrics(M.lorenz_curve(oof, [FOLD]), [FOLD]).select(
         F.lit(model_name).alias("model_name"), FOLD, F.col("score").alias("rank_score"))
     mean = per_fold.groupBy("model_name").agg(F.avg("rank_score").alias("rank_score")).select(
         "model_name", F.lit(None).cast("int").alias(FOLD), "rank_score")
-    return CrossValidation(model_name, folder, models, metas, oof, log, per_fold.unionByName(mean))
+    return CrossValidation(model_name, folder, [model for model, _ in found], [m for _, m in found], oof, log,
+                           per_fold.unionByName(mean))
 
 
 def load_folds(spark: SparkSession, folder: str, n_folds: int = 5):
@@ -329,33 +401,24 @@ def fold_average(models_meta, rows: DataFrame) -> DataFrame:
     """Mean over fold models of each model's probability (cut at its best round).
 
     Every fold model adds one column to the same rows, so averaging needs no
-    join and no shuffle.  Each model's input vector is assembled first (fold
-    models with the same plain assembler share one vector), then the rows are
-    narrowed to the key and the vectors before the trees are applied.
+    join and no shuffle.  Models of one run share their preparation, so the
+    input vector is assembled once and the rows are narrowed to the key and
+    the vector before the trees are applied.
     """
-    out, vectors, shared = rows, [], {}
-    for i, (model, _) in enumerate(models_meta):
-        stages = model.stages[:-1]
-        plain = len(stages) == 1 and isinstance(stages[0], VectorAssembler)
-        signature = tuple(stages[0].getInputCols()) if plain else None
-        if signature is not None and signature in shared:
-            vectors.append(shared[signature])
-            continue
-        out = featurize(model, out).select(*rows.columns, *dict.fromkeys(vectors),
-                                           F.col("features").alias(f"_v{i}"))
-        vectors.append(f"_v{i}")
-        if signature is not None:
-            shared[signature] = f"_v{i}"
-    out = out.select(KEY, *dict.fromkeys(vectors))
-    names = []
+    spark, vectors = rows.sparkSession, {}
+    out = rows
+    for model, _ in models_meta:
+        steps = tuple(stage.uid for stage in model.stages[:-1])
+        if steps not in vectors:
+            vectors[steps] = f"_v{len(vectors)}"
+            held = [*rows.columns, *vectors.values()][:-1]
+            out = featurize(model, out).select(*held, F.col("features").alias(vectors[steps]))
+    out = out.select(KEY, *vectors.values())
     for i, (model, meta) in enumerate(models_meta):
-        n = len(gbt_of(model).treeWeights)
-        best = meta.get("best_rounds")
-        rounds = n if best is None else min(best, n)
-        out = add_margins(gbt_of(model), out, vectors[i], rounds, f"_p{i}")
-        names.append(f"_p{i}")
-    mean = sum((probability_from_margin(F.col(n)) for n in names), F.lit(0.0)) \
-        / F.lit(float(len(names)))
+        gbt = first_rounds(spark, gbt_of(model), meta.get("best_rounds"))
+        out = add_margin(gbt, out, vectors[tuple(stage.uid for stage in model.stages[:-1])], f"_p{i}")
+    mean = sum((probability_from_margin(F.col(f"_p{i}")) for i in range(len(models_meta))), F.lit(0.0)) \
+        / F.lit(float(len(models_meta)))
     return out.select(KEY, mean.alias("prediction"))
 
 

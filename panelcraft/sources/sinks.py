@@ -10,6 +10,8 @@ commits the next version with the same content.  Nothing is ever deleted.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +22,15 @@ CSV = {"header": "true", "escape": '"', "lineSep": "\n",
        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+@lru_cache(1)
+def _path_class(jvm):
+    """Looked up once: finding a class by its dotted name searches every jar."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = _path_class(jvm)(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
@@ -63,7 +71,7 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     for st in fs.listStatus(p):
         m = _VERSION.match(st.getPath().getName())
         if m and st.isDirectory():
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            done = fs.exists(_path_class(jvm)(st.getPath(), "_SUCCESS"))
             out.append((int(m.group(1)), bool(done)))
     return sorted(out)
 
@@ -102,13 +110,20 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file (a marker or a sidecar); fails if it exists."""
-    fs, p, _ = _fs(spark, path)
-    out = fs.create(p, False)
+    """Create a small text file (a marker or a sidecar); fails if it exists.
+
+    It is written aside and then renamed, so a reader never sees half a file.
+    """
+    fs, p, jvm = _fs(spark, path)
+    aside = _path_class(jvm)(f"{path}.{uuid4().hex}.part")
+    out = fs.create(aside, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(aside, p):
+        fs.delete(aside, False)
+        raise FileExistsError(path)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
