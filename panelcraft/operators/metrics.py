@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcraft.operators.ranking import rank_and_running_sums
+from panelcraft.operators.ranking import rank_and_running_sums, stored_rows
 
 # Weight of a non-default row in the competition metric.
 NEGATIVE_WEIGHT = 20
@@ -29,16 +29,16 @@ def lorenz_curve(scored: DataFrame, group_cols: list[str], key: str = "customer_
 
     ``scored`` holds one row per (group, key) with a 0/1 target.
     """
-    weighted = scored.select(
+    weighted = stored_rows(scored.select(
         *group_cols, key, F.col(target).cast("tinyint").alias("target"),
         F.col(prediction).cast("double").alias("prediction"),
         (-F.col(prediction).cast("double")).alias("_neg_p"),
         F.when(F.col(target) == 0, F.lit(NEGATIVE_WEIGHT)).otherwise(F.lit(1))
         .cast("int").alias("weight"),
-        F.col(target).cast("long").alias("_pos"))
+        F.col(target).cast("long").alias("_pos")))
     ranked = rank_and_running_sums(
         weighted, group_cols, ["_neg_p", key],
-        {"cum_weight": "weight", "cum_positives": "_pos"}, buckets=buckets)
+        {"cum_weight": "weight", "cum_positives": "_pos"}, buckets=buckets, is_stored=True)
     totals = weighted.groupBy(*group_cols).agg(
         F.sum("weight").cast("long").alias("W"), F.sum("_pos").alias("Pos"),
         F.count(F.lit(1)).alias("rows"))

@@ -1,7 +1,8 @@
 """Exact ranks and running sums over a total order, without a single task.
 
 ``Window.orderBy`` with no (or a coarse) partition sends every row to one
-task.  ``rank_and_running_sums`` instead:
+task.  ``rank_and_running_sums`` instead stores its input, so that whatever the
+input is made from is computed once, and from the stored rows:
 
 1. samples the sort keys once and fixes ``buckets - 1`` literal boundaries,
    so every row gets a bucket from a deterministic expression (a balanced
@@ -19,9 +20,13 @@ include every sort column, the tie-breaker too.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcraft.session import work_dir
+
 BUCKET = "_bucket"
 ROWS_PER_BUCKET = 500_000
 LEAST_BUCKETS = 16
@@ -65,18 +70,26 @@ def range_buckets(df: DataFrame, sort_cols: list[str], buckets: int | None = Non
     return _bucket_expr(key, bounds, 0, len(bounds))
 
 
+def stored_rows(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back."""
+    path = work_dir(df.sparkSession, "ranking", uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def rank_and_running_sums(df: DataFrame, group_cols: list[str], sort_cols: list[str],
                           sums: dict[str, str] | None = None, buckets: int | None = None,
-                          broadcast_rows: int = 100_000,
-                          rank_col: str = "rank") -> DataFrame:
+                          broadcast_rows: int = 100_000, rank_col: str = "rank",
+                          is_stored: bool = False) -> DataFrame:
     """Add ``rank_col`` (1-based within the group) and inclusive running sums.
 
     ``sort_cols`` are ascending and must make the order total within a
     group.  ``sums`` maps an output name to an input column to accumulate.
     Groups should be few (files, classes, folds): the offset table holds one
-    row per (group, bucket).
+    row per (group, bucket).  With ``is_stored`` the input is read as it is.
     """
     sums = sums or {}
+    df = df if is_stored else stored_rows(df)
     bucket = range_buckets(df, group_cols + sort_cols, buckets)
     keyed = df.withColumn(BUCKET, bucket.cast("int"))
     w = (Window.partitionBy(*group_cols, BUCKET).orderBy(*sort_cols)

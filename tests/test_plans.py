@@ -1,6 +1,7 @@
 """Plan shape: no Python in the hot path, one wide exchange, pushed filters."""
 
 from panelcraft import jobs
+from panelcraft.operators import metrics, ranking
 from panelcraft.plans import features as FE
 
 
@@ -38,3 +39,15 @@ def test_scans_prune_columns(spark, sf0001):
     plan = physical(jobs.statement_counts(spark, sf0001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("P_2" not in line for line in scans)
+
+
+def test_ranking_reads_its_source_once(spark, sf0001, monkeypatch):
+    writes = []
+    store = ranking.stored_rows
+    count = lambda df: writes.append(df) or store(df)
+    monkeypatch.setattr(ranking, "stored_rows", count)
+    monkeypatch.setattr(metrics, "stored_rows", count)
+    for job, source in ((jobs.rank_score, "prediction_files"), (jobs.customer_codes, "train_statements")):
+        writes.clear()
+        assert source not in physical(job(spark, sf0001))  # everything after the one write reads the stored rows
+        assert len(writes) == 1 and physical(writes[0]).count(f"{source}.parquet") == 1
