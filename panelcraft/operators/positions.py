@@ -11,9 +11,10 @@ one task.  So the panel is split:
   per-customer aggregate reuses that partitioning without another shuffle;
 * **hot keys** (found by a bounded top-k row count) are deduplicated with a
   map-side partial aggregate on the statement id, then numbered by splitting
-  each hot key into contiguous statement-id ranges ("buckets"): rows are
-  numbered inside their bucket, and bucket offsets (at most ``max_hot_keys``
-  times ``max_buckets`` rows, a proven bound) are broadcast back.
+  each hot key into contiguous statement-id ranges ("buckets") at quantiles
+  of its ids, so they are even however the ids are spread: rows are numbered
+  inside their bucket, and bucket offsets (about one per ``rows_per_bucket``
+  rows of hot keys) are broadcast back.
 
 Per-customer work is run on both parts and the results are unioned
 (``PositionedPanel.per_customer``).
@@ -61,14 +62,26 @@ def keyed_rows(stmts: DataFrame, spec: PanelSpec) -> DataFrame:
     return stmts.where(F.col(spec.key).isNotNull())
 
 
-def hot_key_stats(rows: DataFrame, spec: PanelSpec, policy: SkewPolicy) -> list:
-    """Row count and statement-id range of the hot keys (at most max_hot_keys)."""
-    counts = (rows.groupBy(spec.key)
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.min(spec.order).alias("lo"),
-                   F.max(spec.order).alias("hi"))
+def hot_key_edges(rows: DataFrame, spec: PanelSpec, policy: SkewPolicy) -> list[tuple]:
+    """(key, ascending statement ids that begin its later buckets) of the hot keys.
+
+    The ids come from a mergeable quantile sketch of each hot key.
+    """
+    counts = (rows.groupBy(spec.key).agg(F.count(F.lit(1)).alias("rows"))
               .where(F.col("rows") >= policy.hot_min_rows))
-    return counts.orderBy(F.desc("rows"), spec.key).limit(policy.max_hot_keys).collect()
+    hot = counts.orderBy(F.desc("rows"), spec.key).limit(policy.max_hot_keys).collect()
+    if not hot:
+        return []
+    buckets = {r[spec.key]: min(policy.max_buckets, math.ceil(r["rows"] / policy.rows_per_bucket)) for r in hot}
+    most = max(buckets.values())
+    if most == 1:
+        return [(key, []) for key in buckets]
+    keys = rows.sparkSession.createDataFrame([(key,) for key in buckets], T.StructType([rows.schema[spec.key]]))
+    sketched = (rows.join(F.broadcast(keys), spec.key).groupBy(spec.key)
+                .agg(F.percentile_approx(spec.order, [i / most for i in range(1, most)], 10 * most + 10_000)
+                     .alias("at")).collect())
+    return [(r[spec.key], sorted({r["at"][i * most // buckets[r[spec.key]] - 1] for i in range(1, buckets[r[spec.key]])}))
+            for r in sketched]
 
 
 @dataclass
@@ -107,23 +120,12 @@ def position_statements(stmts: DataFrame, spec: PanelSpec,
     """
     spark = stmts.sparkSession
     rows = keyed_rows(stmts, spec)
-    hot = hot_key_stats(rows, spec, policy)
+    hot = hot_key_edges(rows, spec, policy)
     if not hot:
         return PositionedPanel(spec, _position_normal(rows, spec), None)
 
-    key_type = rows.schema[spec.key].dataType
-    stats_schema = T.StructType([
-        T.StructField(spec.key, key_type, False),
-        T.StructField("lo", T.LongType(), False),
-        T.StructField("hi", T.LongType(), False),
-        T.StructField("buckets", T.IntegerType(), False),
-    ])
-    stats = spark.createDataFrame(
-        [(r[spec.key], int(r["lo"]), int(r["hi"]),
-          int(min(policy.max_buckets,
-                  max(1, math.ceil(r["rows"] / policy.rows_per_bucket)))))
-         for r in hot],
-        stats_schema)
+    stats = spark.createDataFrame(hot, T.StructType([
+        rows.schema[spec.key], T.StructField("edges", T.ArrayType(T.LongType()), False)]))
     hot_keys = F.broadcast(stats.select(spec.key))
     normal = _position_normal(rows.join(hot_keys, spec.key, "left_anti"), spec)
     hot_rows = rows.join(hot_keys, spec.key, "inner")
@@ -150,11 +152,7 @@ def _position_hot(rows: DataFrame, stats: DataFrame, spec: PanelSpec) -> DataFra
     # Map-side partial aggregation collapses copies before the exchange, so
     # even a statement id with a huge number of copies stays cheap.
     deduped = rows.dropDuplicates([spec.order])
-    span = F.col("hi") - F.col("lo") + F.lit(1)
-    bucket = F.least(
-        F.col("buckets") - F.lit(1),
-        F.floor((F.col(spec.order) - F.col("lo")) * F.col("buckets") / span),
-    ).cast("int")
+    bucket = F.size(F.filter("edges", lambda edge: edge <= F.col(spec.order)))
     index = (deduped.select(spec.key, spec.order)
              .join(F.broadcast(stats), spec.key)
              .select(spec.key, spec.order, bucket.alias(BUCKET)))

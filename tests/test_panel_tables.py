@@ -6,6 +6,8 @@ import pandas as pd
 import pytest
 
 from brute import column_features, quantize_value, statements, valid_date
+from pyspark.sql import functions as F
+
 from panelcraft import jobs
 from panelcraft.operators.positions import SkewPolicy
 from panelcraft.plans import customer_features as CF
@@ -76,3 +78,20 @@ def test_statement_views_agree_across_policies(spark, odd):
         a = sorted(map(repr, fn(stmts, spec).collect()))
         b = sorted(map(repr, fn(stmts, spec, tiny).collect()))
         assert a == b, fn.__name__
+
+
+def test_hot_customer_with_ids_over_the_whole_range_and_in_clusters(spark, sf001):
+    from panelcraft.operators import statements as ST
+    stmts, spec = jobs.train_statements(spark, sf001)
+    policy = SkewPolicy(hot_min_rows=100, rows_per_bucket=10)
+    largest = stmts.agg(F.max("statement_id")).first()[0]
+    step = (2**64 - 1) // largest
+    spread = stmts.withColumn("statement_id", F.expr(
+        f"cast(cast(statement_id as decimal(20, 0)) * {step} - 9223372036854775808 as bigint)"))
+    far = stmts.withColumn("statement_id", F.when(F.col("statement_id") == largest, 2**62).otherwise(F.col("statement_id")))
+    count = lambda df, policy: sorted((r["customer_ID"], r["rn"], r["n"]) for r in ST.positions_of(df, spec, policy).collect())
+    want = count(stmts, SkewPolicy())
+    assert count(spread, policy) == want and count(far, policy) == want
+    for df in (spread, far):  # one far id must not push the others into one bucket
+        sizes = [r["count"] for r in CF.positioned(df, spec, ["P_2"], policy).hot.groupBy("bucket").count().collect()]
+        assert len(sizes) > 5 and max(sizes) <= 20
