@@ -10,10 +10,13 @@ stream checkpoints keep them under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.operators import blend_search as BS
+from panelcraft.operators import calibration as CAL
 from panelcraft.operators import eval_log as E
 from panelcraft.operators import labels as L
 from panelcraft.operators import metrics as M
@@ -215,6 +218,27 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.log_loss(_oof_scored(spark, data_dir), [P.FILE])
 
 
+def calibrate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's test predictions as probabilities that fit its out-of-fold outcomes.
+
+    The probabilities of every test file are also written as CSV.
+    """
+    files = prediction_files(spark, data_dir)
+    names = {row[0] for row in files.select(P.FILE).distinct().collect()}
+    observed, parts = _oof_scored(spark, data_dir), []
+    for test in sorted(name for name in names if name.startswith("test_")):
+        own = test.replace("test_", "oof_", 1)
+        if own in names:
+            scored = files.where(F.col(P.FILE) == test).dropDuplicates(["customer_ID"])
+            part = CAL.calibrated(observed.where(F.col(P.FILE) == own), scored)
+            parts.append(part.select(P.FILE, "customer_ID", "prediction", "probability"))
+            sinks.write_csv(parts[-1].select("customer_ID", F.col("probability").alias("prediction")),
+                            work_dir(spark, "calibrated", test))
+    if not parts:
+        return files.limit(0).select(P.FILE, "customer_ID", "prediction", F.lit(None).cast("double").alias("probability"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---- customer samples and folds --------------------------------------------
 
 def sample_customers(spark: SparkSession, data_dir: str) -> DataFrame:
