@@ -49,16 +49,31 @@ def name_score(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(w, 0.0) for w in words))
 
 
-def literal_score(value: str) -> float:
-    """How much a literal looks like a credential, 0 to 1."""
-    if len(value) < 6 or " " in value or PLACEHOLDER.match(value):
+def literal_score(value: str, counts: Counter | None = None) -> float:
+    """How much a literal looks like a credential, 0 to 1.
+
+    With the ``counts`` of a long literal's characters, ``value`` may be its ends.
+    """
+    counts = Counter(value) if counts is None else counts
+    n = sum(counts.values())
+    if n < 6 or " " in counts or PLACEHOLDER.match(value):
         return 0.0
-    n = len(value)
-    bits = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
-    mixed = any(c.isdigit() for c in value) + any(c.isalpha() for c in value)
+    bits = -sum(c / n * math.log2(c / n) for c in counts.values())
+    mixed = any(c.isdigit() for c in counts) + any(c.isalpha() for c in counts)
     return min(1.0, bits / 3.5) * (1.0 if mixed == 2 else 0.7)
 
 
+def name_before(text: str, start: int, end: int) -> str | None:
+    """The whole name that ends before the operator at ``end``, if one does after ``start``."""
+    width = 100
+    while True:
+        begin = max(start, end - width)
+        name = NAME_BACKWARDS.match(text[begin:end][::-1])
+        if begin == start or (name and name.end() < end - begin) or (not name and text[begin:end].strip(" \t\"']")):
+            return name[1][::-1] if name else None
+        width *= 4
+
+
 def assignments(text: str) -> list[tuple[str, list[tuple[int, int] | int], tuple[int, int] | None]]:
     """(name, parts, word) of every assignment, in text order.
 
@@ -70,10 +85,10 @@ def assignments(text: str) -> list[tuple[str, list[tuple[int, int] | int], tuple
     for op in OPERATOR.finditer(text):
         if op.start() < after:
             continue  # inside the literal of the assignment before
-        name = NAME_BACKWARDS.match(text[max(after, op.start() - 100): op.start()][::-1])
+        name = name_before(text, after, op.start())
         if not name:
             continue
-        name, parts, word, end, at = name[1][::-1], [], None, 0, op.end()
+        parts, word, end, at = [], None, 0, op.end()
         valued = False
         while part := LITERAL.match(text, at):
             group = part.lastindex
@@ -105,28 +120,75 @@ def assignments(text: str) -> list[tuple[str, list[tuple[int, int] | int], tuple
     return read
 
 
+def constant_values(text: str, read: list, wanted: list[int]) -> dict[int, tuple[str, Counter]]:
+    """Ends and character counts of the values of assignments, constants put in.
+
+    Each constant is worked out once, after those it is made of, however many
+    names lead to it. Counts take the place of the text, which could double
+    with every line.
+    """
+    order, seen, values = [], set(), {}
+    ahead = [(i, False) for i in reversed(wanted)]
+    while ahead:
+        i, complete = ahead.pop()
+        if complete:
+            order.append(i)
+        elif i not in seen:
+            seen.add(i)
+            ahead.append((i, True))
+            ahead += [(p, False) for p in read[i][1] if isinstance(p, int)]
+    for _ in range(2):  # the second time for names that lead back to themselves
+        circular = False
+        for i in order:
+            parts = read[i][1]
+            circular |= any(isinstance(p, int) and p not in values for p in parts)
+            known = [(text[slice(*p)], None) if isinstance(p, tuple) else values.get(p, ("", {})) for p in parts]
+            if len(known) == 1 and known[0][1]:
+                values[i] = known[0]
+                continue
+            counts = Counter()
+            for value, given in known:
+                counts.update(value if given is None else given)
+            ends = "".join(value if len(value) <= 64 else value[:63] + value[-1] for value, _ in known[:64] + known[64:][-1:])
+            values[i] = ends if len(ends) <= 64 else ends[:63] + ends[-1], counts
+        if not circular:
+            break
+    return values
+
+
 def assigned_secrets(text: str, threshold: float = 0.5) -> list[tuple[int, int]]:
     """Spans of literals that sensitive names are given, directly or through constants."""
-    read, found = assignments(text), set()
-    for i, (name, parts, word) in enumerate(read):
-        score = name_score(name)
-        if score < threshold:
-            continue
-        spans, seen, ahead = {}, {i}, parts[::-1]
-        while ahead:
-            part = ahead.pop()
-            if isinstance(part, tuple):
-                spans[part] = None
-            elif part not in seen:
-                seen.add(part)
-                ahead += read[part][1][::-1]
-        if not spans and word:
-            spans[word] = None  # names that only stand for each other
-        if score * literal_score("".join(text[b:e] for b, e in spans)) >= threshold:
-            found.update(spans)
+    read, found, marked = assignments(text), set(), set()
+    scores = {i: score for i, (name, _, _) in enumerate(read) if (score := name_score(name)) >= threshold}
+    values = constant_values(text, read, list(scores))
+    for i, score in scores.items():
+        word = read[i][2]
+        if not values[i][1] and word:  # names that only stand for each other
+            if score * literal_score(text[slice(*word)]) >= threshold:
+                found.add(word)
+        elif score * literal_score(*values[i]) >= threshold:
+            ahead = [i]
+            while ahead:
+                part = ahead.pop()
+                if isinstance(part, tuple):
+                    found.add(part)
+                elif part not in marked:
+                    marked.add(part)
+                    ahead += read[part][1]
     return sorted(found)
 
 
+def uncovered(spans: list[tuple[int, int]], others: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The sorted ``spans`` that lie within none of ``others``, in one pass over both."""
+    others, at, reach = sorted(others), 0, -1
+    for begin, end in spans:
+        while at < len(others) and others[at][0] <= begin:
+            reach = max(reach, others[at][2])
+            at += 1
+        if end > reach:
+            yield begin, end
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all secrets, sorted; kinds are indexes into ``KINDS``.
 
@@ -141,8 +203,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
-        spans += [(b, 3, e) for b, e in assigned_secrets(text)
-                  if e > b and not any(s <= b and e <= t for s, _, t in spans)]
+        spans += [(b, 3, e) for b, e in uncovered(assigned_secrets(text), spans) if e > b]
     return sorted(spans)
 
 
