@@ -69,7 +69,8 @@ def name_before(text: str, start: int, end: int) -> str | None:
     while True:
         begin = max(start, end - width)
         name = NAME_BACKWARDS.match(text[begin:end][::-1])
-        if begin == start or (name and name.end() < end - begin) or (not name and text[begin:end].strip(" \t\"']")):
+        cut_off = name.end() == end - begin if name else not text[begin:end].strip(" \t\"']")
+        if begin == start or not cut_off:
             return name[1][::-1] if name else None
         width *= 4
 
