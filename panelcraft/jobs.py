@@ -115,10 +115,10 @@ customer_codes = _train(ST.customer_codes)
 def validate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements failing validation; failing raw rows go to a quarantine table."""
     stmts, spec = train_statements(spark, data_dir)
-    failing = ST.quarantine_rows(stmts, spec)
-    sinks.write_versioned(failing.unionByName(ST.replayed_rows(stmts, spec).select(failing.columns)),
-                          work_dir(spark, "quarantine", "train_statements"))
-    return ST.validate_statements(stmts, spec)
+    folder = work_dir(spark, "quarantine")
+    repeated = spark.read.parquet(sinks.write_versioned(ST.repeated_ids(stmts, spec), f"{folder}/repeated_ids"))
+    failing = sinks.write_versioned(ST.failing_rows(stmts, spec, repeated), f"{folder}/train_statements")
+    return ST.validation_report(spark.read.parquet(failing), spec)
 
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:

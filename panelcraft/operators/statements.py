@@ -39,34 +39,42 @@ def row_has_problem() -> F.Column:
             | (F.col("nan_cells") > 0) | (F.col("big_cells") > 0))
 
 
-def validate_statements(stmts: DataFrame, spec: PanelSpec) -> DataFrame:
-    """One row per statement id with a problem, replays included.
+def repeated_ids(stmts: DataFrame, spec: PanelSpec, earlier: DataFrame | None = None) -> DataFrame:
+    """(id, delivered_before) of statements that came more than once.
 
-    Copies are counted by a grouped aggregate whose map-side partial step
-    collapses even a very frequently replayed id before the exchange.
+    ``earlier`` holds the ids of statements that came before ``stmts``, once each.
     """
-    checked = row_checks(stmts.select(spec.order, spec.key, spec.date,
-                                      *float_columns(stmts)), spec)
-    per_id = checked.groupBy(spec.order).agg(
-        F.count(F.lit(1)).cast("int").alias("copies"),
-        F.first(spec.key).alias(spec.key), F.first(spec.date).alias(spec.date),
-        F.max("null_customer").alias("null_customer"), F.max("bad_date").alias("bad_date"),
-        F.max("nan_cells").alias("nan_cells"), F.max("big_cells").alias("big_cells"))
-    return per_id.where((F.col("copies") > 1) | row_has_problem()).select(
-        spec.order, spec.key, spec.date, "copies", "null_customer", "bad_date",
-        "nan_cells", "big_cells")
+    ids = stmts.groupBy(spec.order).agg(F.count(F.lit(1)).alias("_copies"))
+    before = F.lit(False)
+    if earlier is not None:
+        ids = ids.join(earlier.select(spec.order, F.lit(True).alias("_before")), spec.order, "left")
+        before = F.coalesce("_before", F.lit(False))
+    return ids.where((F.col("_copies") > 1) | before).select(spec.order, before.alias("delivered_before"))
+
+
+def if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, a stored table of narrow rows, marked for broadcast if it has at most ``rows``."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def quarantine_rows(stmts: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Raw rows failing a row-level check, with the checks; a filter, no shuffle."""
-    return row_checks(stmts, spec).where(row_has_problem())
+def failing_rows(stmts: DataFrame, spec: PanelSpec, repeated: DataFrame) -> DataFrame:
+    """Raw rows that fail a check, with the checks, and all copies of ``repeated`` statements."""
+    marks = if_small(repeated.select(F.col(spec.order).alias("_id"), F.lit(True).alias("_again")))
+    marked = row_checks(stmts, spec).join(marks, F.col(spec.order).eqNullSafe(F.col("_id")), "left")
+    return (marked.withColumn("replayed", F.coalesce("_again", F.lit(False)))
+            .where(row_has_problem() | F.col("replayed")).drop("_id", "_again"))
 
 
-def replayed_rows(stmts: DataFrame, spec: PanelSpec) -> DataFrame:
-    """All copies of statements delivered more than once that pass the row-level checks."""
-    again = (stmts.groupBy(spec.order).agg(F.count(F.lit(1)).alias("_copies"))
-             .where(F.col("_copies") > 1).select(spec.order))
-    return row_checks(stmts, spec).where(~row_has_problem()).join(again, spec.order, "left_semi")
+def validation_report(failing: DataFrame, spec: PanelSpec) -> DataFrame:
+    """One row per statement id with a problem, from the rows of ``failing_rows``.
+
+    Copies are counted by a grouped aggregate whose map-side partial step
+    collapses even a very frequently replayed id before the exchange.
+    """
+    return failing.groupBy(spec.order).agg(
+        F.first(spec.key).alias(spec.key), F.first(spec.date).alias(spec.date),
+        F.count(F.lit(1)).cast("int").alias("copies"),
+        *[F.max(c).alias(c) for c in ("null_customer", "bad_date", "nan_cells", "big_cells")])
 
 
 def distinct_statements(stmts: DataFrame, spec: PanelSpec) -> DataFrame:

@@ -10,6 +10,7 @@ commits the next version with the same content.  Nothing is ever deleted.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import lru_cache
 from uuid import uuid4
 
@@ -56,11 +57,16 @@ def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it does not exist."""
+    fs, p, _ = _fs(spark, folder)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def csv_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     """Path of every ``<name>.csv`` file or folder in ``folder``, by name."""
-    fs, p, _ = _fs(spark, folder)
-    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
-    return {n.removesuffix(".csv"): f"{folder.rstrip('/')}/{n}" for n in sorted(names) if n.endswith(".csv")}
+    return {n.removesuffix(".csv"): f"{folder.rstrip('/')}/{n}"
+            for n in child_names(spark, folder) if n.endswith(".csv")}
 
 
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
@@ -83,13 +89,13 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 
 
 def write_versioned(df: DataFrame, path: str, fmt: str = "parquet",
-                    **options) -> str:
+                    partition_by: Sequence[str] = (), **options) -> str:
     """Write ``df`` as the next version of the table at ``path``."""
     spark = df.sparkSession
     versions = _versions(spark, path)
     nxt = (versions[-1][0] + 1) if versions else 1
     target = f"{path.rstrip('/')}/v{nxt:06d}"
-    df.write.mode("errorifexists").format(fmt).options(**options).save(target)
+    df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).options(**options).save(target)
     return target
 
 

@@ -50,8 +50,3 @@ def read_batches(spark: SparkSession, path: str, schema, upto: int | None = None
 def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     version = sinks.latest_version(spark, batch_path(path, batch_id))
     return spark.read.parquet(version) if version else None
-
-
-def latest_batch_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    earlier = [b for b in committed_batches(spark, path) if b < batch_id]
-    return earlier[-1] if earlier else None

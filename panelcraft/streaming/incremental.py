@@ -1,15 +1,12 @@
 """Incremental maintenance of the training feature table from the stream.
 
-After each micro-batch, the customers with new statements are recomputed
-from all of their statements so far (the clean statement table the batch
-has just been appended to) and merged into the feature table by key: their
-old rows are replaced, new customers inserted, everyone else kept as is.
-Each batch commits its own version of the table, so a rerun of a batch
-rebuilds exactly that version.
-
-Without a table format that supports MERGE, the merge rewrites the table:
-an anti join of the previous version with the changed keys, plus the
-recomputed rows.
+Statements and features are stored in tables partitioned by a hash of the
+customer (``streaming.keyed_tables``).  After each micro-batch, the customers
+with new statements are recomputed from all of their statements so far and
+merged into the feature table: their old rows are replaced, new customers
+inserted, everyone else kept as is.  Only the partitions of these customers
+are read and rewritten.  Replays need no state in the stream, as a customer's
+features count each statement once.
 """
 
 from __future__ import annotations
@@ -19,35 +16,31 @@ from pyspark.sql import functions as F
 
 from panelcraft.operators.statements import customer_codes
 from panelcraft.plans.features import build_features
-from panelcraft.sources.schemas import statement_schema
 from panelcraft.spec import PRESET, PanelSpec
-from panelcraft.streaming import batches
+from panelcraft.streaming.keyed_tables import KeyedTable, upsert
 
 
-def merge_features(previous: DataFrame | None, recomputed: DataFrame,
-                   key: str = "customer_ID") -> DataFrame:
-    if previous is None:
-        return recomputed
-    kept = previous.join(recomputed.select(key), key, "left_anti")
-    return kept.unionByName(recomputed)
+def _tables(spark: SparkSession, root: str, spec: PanelSpec) -> tuple[KeyedTable, KeyedTable]:
+    return KeyedTable(spark, f"{root}/statements", spec.key), KeyedTable(spark, f"{root}/features", spec.key)
 
 
 def maintain(spark: SparkSession, stream: DataFrame, labels: DataFrame, root: str,
              spec: PanelSpec = PRESET) -> None:
     """Run the incremental feature stream over everything available, then stop."""
-    clean_path, table_path = f"{root}/statements", f"{root}/features"
+    statements, features = _tables(spark, root, spec)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batches.write_batch(batch.where(F.col(spec.key).isNotNull()), clean_path, batch_id)
-        so_far = batches.read_batches(spark, clean_path, statement_schema(spec), upto=batch_id)
-        changed = batches.read_batch(spark, clean_path, batch_id).select(spec.key).distinct()
-        history = so_far.join(changed, spec.key, "left_semi")
+        if features.holds(batch_id):
+            return
+        rows = batch.where(F.col(spec.key).isNotNull())
+        statements.append(rows, batch_id)
+        changed = rows.select(spec.key).distinct()
+        parts = statements.parts_of(changed)
+        history = statements.read(parts, batch_id).join(changed, spec.key, "left_semi")
         recomputed = build_features(history, spec.bind(history.schema), labels)
-        before = batches.latest_batch_before(spark, table_path, batch_id)
-        previous = batches.read_batch(spark, table_path, before) if before is not None else None
-        batches.write_batch(merge_features(previous, recomputed, spec.key), table_path, batch_id)
+        upsert(features, recomputed, changed, parts, batch_id)
 
-    query = (stream.dropDuplicates([spec.order]).writeStream.foreachBatch(write)
+    query = (stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -59,12 +52,10 @@ def current_features(spark: SparkSession, root: str, spec: PanelSpec = PRESET) -
     A code is a rank among all customers, which any new statement may shift,
     so codes are computed when the table is read.
     """
-    path = f"{root}/features"
-    done = batches.committed_batches(spark, path)
-    if not done:
-        raise FileNotFoundError(f"no feature table committed under {path}")
-    stored = batches.read_batch(spark, path, done[-1])
-    statements = batches.read_batches(spark, f"{root}/statements", statement_schema(spec), upto=done[-1])
+    statements, features = _tables(spark, root, spec)
+    if not features.exists():
+        raise FileNotFoundError(f"no feature table committed under {root}")
+    stored, statements = features.read(), statements.read()
     codes = customer_codes(statements.select(spec.order, spec.key), spec)
     kind = stored.schema["cid"].dataType
     return (stored.drop("cid").join(codes.withColumn("cid", F.col("cid").cast(kind)), spec.key)

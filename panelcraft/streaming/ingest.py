@@ -1,14 +1,12 @@
 """Statement feed as a stream: clean table, quarantine and replay removal.
 
-``readStream`` over the feed's Parquet files with a declared schema, a
-stateful ``dropDuplicates`` on the statement id (its state lives in the
-query checkpoint, so a replay is dropped even when its copies arrive in
-different batches or after a restart), and a ``foreachBatch`` sink that
-writes each batch's clean rows and quarantined rows idempotently.
-
-For large deployments use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so dedup state spills to
-local disk instead of executor memory.
+``readStream`` over the feed's Parquet files with a declared schema, and a
+``foreachBatch`` sink that writes each batch's clean rows and quarantined rows
+idempotently.  Replays are found by joining a batch's statement ids with those
+of the clean table, so they are dropped and reported even when their copies
+arrive in different batches or after a restart, without state that grows with
+the feed.  Only ids within the batch's range are read: where ids rise over
+time, Parquet statistics exclude nearly all of the table.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.functions.dates import statement_date
-from panelcraft.operators.statements import quarantine_rows
+from panelcraft.operators.statements import distinct_statements, failing_rows, repeated_ids
 from panelcraft.sources.schemas import statement_schema
 from panelcraft.spec import PRESET, PanelSpec
 from panelcraft.streaming import batches
@@ -39,6 +37,10 @@ class StreamPaths:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def repeated(self) -> str:
+        return f"{self.root}/repeated_ids"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -53,28 +55,31 @@ def statement_stream(spark: SparkSession, folder: str, file_glob: str,
             .parquet(folder))
 
 
-def deduplicated(stream: DataFrame, spec: PanelSpec = PRESET) -> DataFrame:
-    return stream.dropDuplicates([spec.order])
-
-
 def ingest(spark: SparkSession, stream: DataFrame, paths: StreamPaths,
            spec: PanelSpec = PRESET) -> None:
     """Run the ingest stream over everything available, then stop.
 
-    Each batch appends its rows with a key to the clean table and its rows
-    failing a row-level check (missing key, unusable date, NaN or overflowing
-    cells) to the quarantine table.
+    Each batch appends its new statements with a key to the clean table, and
+    its rows failing a check (missing key, unusable date, NaN or overflowing
+    cells, replay) to the quarantine table.  A first copy that was clean when
+    it came stays in the clean table alone.
     """
     spec = spec.bind(stream.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds two outputs; keep it for both instead of reading twice.
+        # The batch feeds several outputs; keep it for all instead of reading it again.
         batch.persist()
-        batches.write_batch(batch.where(F.col(spec.key).isNotNull()), paths.clean, batch_id)
-        batches.write_batch(quarantine_rows(batch, spec), paths.quarantine, batch_id)
+        low, high = batch.agg(F.min(spec.order), F.max(spec.order)).first()
+        earlier = batches.read_batches(spark, paths.clean, statement_schema(spec), upto=batch_id - 1).where(
+            F.col(spec.order).between(F.lit(low), F.lit(high)))
+        batches.write_batch(repeated_ids(batch, spec, earlier), paths.repeated, batch_id)
+        repeated = batches.read_batch(spark, paths.repeated, batch_id)
+        new = distinct_statements(batch, spec).join(repeated.where("delivered_before"), spec.order, "left_anti")
+        batches.write_batch(new.select(batch.columns), paths.clean, batch_id)
+        batches.write_batch(failing_rows(batch, spec, repeated), paths.quarantine, batch_id)
         batch.unpersist()
 
-    query = (deduplicated(stream, spec).writeStream.foreachBatch(write)
+    query = (stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", paths.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -1,13 +1,11 @@
 """Per-customer statement summary kept current by upserts from the stream.
 
-Each micro-batch (already free of replays: a stateful ``dropDuplicates``)
-appends its statements' narrow columns to a statement store.  The customers
-the batch touches are then summarised again from all of their statements so
-far -- so the result is exact whatever order rows arrive in and however they
-fall into batches -- and upserted into the summary committed by the
-previous batch: their rows are replaced, new customers inserted, the rest
-kept.  A rerun of a batch upserts into the same previous summary, so a
-restart never double counts.
+Each micro-batch appends its statements' narrow columns to a statement store.
+The customers the batch touches are then summarised again from all of their
+statements so far -- so the result is exact whatever order rows arrive in,
+however they fall into batches and however often they are replayed -- and
+upserted into the summary.  Both tables are partitioned by a hash of the
+customer, and a batch reads and rewrites only the partitions it touches.
 """
 
 from __future__ import annotations
@@ -19,9 +17,8 @@ from pyspark.sql import types as T
 from panelcraft.functions.dates import statement_date
 from panelcraft.functions.numeric import quantize
 from panelcraft.operators.statements import prior_dates
-from panelcraft.sources.schemas import statement_schema
 from panelcraft.spec import PRESET, PanelSpec
-from panelcraft.streaming import batches
+from panelcraft.streaming.keyed_tables import KeyedTable, upsert
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("customer_ID", T.StringType()),
@@ -58,41 +55,31 @@ def customer_summary(rows: DataFrame, spec: PanelSpec = PRESET) -> DataFrame:
         *SUMMARY_SCHEMA.fieldNames())
 
 
-def upsert(previous: DataFrame, changed: DataFrame, key: str = "customer_ID") -> DataFrame:
-    """Rows of ``changed`` replace or add to ``previous`` by key."""
-    return previous.join(changed.select(key), key, "left_anti").unionByName(changed)
+def _tables(spark: SparkSession, root: str, spec: PanelSpec) -> tuple[KeyedTable, KeyedTable]:
+    return KeyedTable(spark, f"{root}/statements", spec.key), KeyedTable(spark, f"{root}/summary", spec.key)
 
 
 def summarize(spark: SparkSession, stream: DataFrame, root: str,
               spec: PanelSpec = PRESET) -> None:
     """Run the summary stream over everything available, then stop."""
-    path, store = f"{root}/summary", f"{root}/statements"
+    statements, summary = _tables(spark, root, spec)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batches.write_batch(batch.select(*NARROW).where(F.col(spec.key).isNotNull()),
-                            store, batch_id)
-        so_far = batches.read_batches(spark, store, _narrow_schema(spec), upto=batch_id)
-        touched = batches.read_batch(spark, store, batch_id).select(spec.key).distinct()
-        recomputed = customer_summary(so_far.join(touched, spec.key, "left_semi"), spec)
-        before = batches.latest_batch_before(spark, path, batch_id)
-        previous = (batches.read_batch(spark, path, before) if before is not None
-                    else spark.createDataFrame([], SUMMARY_SCHEMA))
-        batches.write_batch(upsert(previous, recomputed, spec.key), path, batch_id)
-
-    query = (stream.dropDuplicates([spec.order]).writeStream.foreachBatch(write)
+        if summary.holds(batch_id):
+            return
+        rows = batch.select(*NARROW).where(F.col(spec.key).isNotNull())
+        statements.append(rows, batch_id)
+        changed = rows.select(spec.key).distinct()
+        parts = statements.parts_of(changed)
+        history = statements.read(parts, batch_id).join(changed, spec.key, "left_semi")
+        upsert(summary, customer_summary(history, spec), changed, parts, batch_id)
+
+    query = (stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def _narrow_schema(spec: PanelSpec) -> T.StructType:
-    full = statement_schema(spec)
-    return T.StructType([full[c] for c in NARROW])
-
-
-def current_summary(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/summary"
-    done = batches.committed_batches(spark, path)
-    if not done:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return batches.read_batch(spark, path, done[-1])
+def current_summary(spark: SparkSession, root: str, spec: PanelSpec = PRESET) -> DataFrame:
+    _, summary = _tables(spark, root, spec)
+    return summary.read() if summary.exists() else spark.createDataFrame([], SUMMARY_SCHEMA)

@@ -87,4 +87,10 @@ def column_features(values: list, dated_count: int) -> dict:
     out["diff2"] = sub(latest_raw, values[-3]) if n > 2 else None
     mid_rn = (n + 1) // 2 + 1
     out["mid"] = fin(values[mid_rn - 1]) if dated_count > 2 and mid_rn <= n else None
+    latest, mean, low, high = (out[c] for c in ("latest", "mean", "min", "max"))
+    out["last_lag_sub"], out["last_lag_div"] = sub(out["last"], out["first"]), div(out["last"], out["first"])
+    out["min_lag_sub"], out["min_lag_div"] = sub(low, latest), div(low, latest)
+    out["max_lag_sub"], out["max_lag_div"] = sub(high, latest), div(high, latest)
+    out["minus_mean"], out["div_mean"] = sub(latest, mean), div(latest, mean)
+    out["min_minus_max"], out["min_div_max"] = sub(low, high), div(low, high)
     return out

@@ -5,7 +5,7 @@ import math
 import pandas as pd
 import pytest
 
-from brute import column_features, quantize_value, statements, valid_date
+from brute import column_features, quantize_value, statements, sub, valid_date
 from pyspark.sql import functions as F
 
 from panelcraft import jobs
@@ -18,7 +18,11 @@ CHECKS = [("numeric_stats", ["mean", "min", "max", "std"], "numeric"),
           ("first_last_values", ["first", "last"], "numeric"),
           ("lag_differences", ["diff1", "diff2"], "family"),
           ("middle_statements", ["mid"], "family"),
-          ("family_sums", ["sum"], "family")]
+          ("family_sums", ["sum"], "family"),
+          ("last_vs_first", ["last_lag_sub", "last_lag_div"], "numeric"),
+          ("latest_vs_mean", ["minus_mean", "div_mean"], "numeric"),
+          ("min_max_spread", ["min_div_max", "min_minus_max"], "numeric"),
+          ("extreme_vs_latest", ["min_lag_sub", "min_lag_div", "max_lag_sub", "max_lag_div"], "extreme_families")]
 
 
 def expected(folder):
@@ -47,7 +51,7 @@ def test_long_features_match_brute_force(spark, request, which, policy):
     stmts, spec = jobs.train_statements(spark, folder)
     for name, cols, over in CHECKS:
         got = getattr(CF, name)(stmts, spec, policy).collect()
-        n_cols = len(spec.numeric if over == "numeric" else spec.family)
+        n_cols = len(getattr(spec, over))
         assert len(got) == len({k for k, _ in want}) * n_cols, name
         bad = [(name, r["customer_ID"], r["feature"], c, r[c], want[(r["customer_ID"], r["feature"])][c])
                for r in got for c in cols
@@ -55,6 +59,27 @@ def test_long_features_match_brute_force(spark, request, which, policy):
         assert not bad, bad[:5]
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_differences_between_columns_match_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    latest = {}
+    for (key, column), values in expected(folder).items():
+        latest.setdefault(key, {})[column] = values["latest"]
+    spec = PRESET.bind(statement_schema())
+    total = lambda row, family: sum(row[c] or 0.0 for c in family)
+    gaps = {r.customer_ID: r for r in jobs.family_gaps(spark, folder).collect()}
+    pairs = {r.customer_ID: r for r in jobs.after_pay_features(spark, folder).collect()}
+    history = {r.customer_ID: r for r in jobs.latest_vs_history(spark, folder).collect()}
+    assert latest.keys() == gaps.keys() == pairs.keys() == history.keys()
+    for key, row in latest.items():
+        assert math.isclose(gaps[key].p_minus_s, total(row, spec.payment) - total(row, spec.spend), rel_tol=1e-9, abs_tol=1e-6)
+        assert math.isclose(gaps[key].p_minus_b, total(row, spec.payment) - total(row, spec.balance), rel_tol=1e-9, abs_tol=1e-6)
+        for item in ("B_11", "B_14", "B_17", "D_39", "D_131", "S_16", "S_23"):
+            for pay in ("P_2", "P_3"):
+                assert close(pairs[key][f"{item}_minus_{pay}"], sub(row[item], row[pay])), (key, item, pay)
+        assert all(close(history[key][c], row[c]) for c in ("P_2", "B_9", "D_39"))
+
+
 def test_hot_path_is_used_for_the_pooled_account(spark, sf001):
     stmts, spec = jobs.train_statements(spark, sf001)
     panel = CF.positioned(stmts, spec, ["P_2"], SkewPolicy(hot_min_rows=100, rows_per_bucket=7))

@@ -1,5 +1,6 @@
 """Streams over the statement feed: same results as batch, stable on restart."""
 
+import math
 import tempfile
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from panelcraft.operators import statements as ST
 from panelcraft.plans import features as FE
 from panelcraft.streaming import incremental as INC
 from panelcraft.streaming import ingest as ING
+from panelcraft.streaming import keyed_tables as KT
 from panelcraft.streaming import summary as SUM
 
 
@@ -43,6 +45,9 @@ def test_ingest_keeps_each_statement_once_across_batches_and_restarts(spark, odd
     quarantined = spark.read.parquet(*[
         str(p) for p in Path(paths.quarantine).glob("batch=*/v*") if (p / "_SUCCESS").exists()])
     assert quarantined.where(F.col("customer_ID").isNull()).count() > 0
+    reported = jobs.validate_statements(spark, odd).select("statement_id")
+    caught = quarantined.select("statement_id").distinct()
+    assert reported.exceptAll(caught).count() == 0 == caught.exceptAll(reported).count()
 
 
 def test_summary_matches_a_batch_computation(spark, odd, feed):
@@ -72,7 +77,35 @@ def test_incremental_merge_equals_the_batch_build(spark, odd, feed):
     inc = INC.current_features(spark, root)
     stmts, spec = jobs.train_statements(spark, odd)
     full = FE.build_features(stmts, spec, labels)
-    cols = ["customer_ID", "cid", "P_2", "P_2_mean", "P_2_diff1", "B_30_nunique", "S_2_Count", "target"]
-    a = sorted(map(tuple, inc.select(*cols).collect()))
-    b = sorted(map(tuple, full.select(*cols).collect()))
-    assert a == b
+    assert inc.columns == full.columns
+    a, b = ({r.customer_ID: r for r in df.collect()} for df in (inc, full))
+    assert a.keys() == b.keys()
+    for key, row in a.items():
+        differ = [c for c, x, y in zip(inc.columns, row, b[key], strict=True)
+                  if x != y and (x is None or y is None or not math.isclose(x, y, rel_tol=1e-9))]
+        assert not differ, key
+
+
+def test_batches_rewrite_only_the_partitions_they_touch(spark):
+    rows = lambda pairs: spark.createDataFrame(pairs, "customer_ID string, v int")
+    table = KT.KeyedTable(spark, tempfile.mkdtemp(prefix="run-") + "/table", "customer_ID", partitions=8)
+    first = rows([(f"c{i}", i) for i in range(40)])
+    KT.upsert(table, first, first.select("customer_ID"), table.parts_of(first), 0)
+    before = table.read().inputFiles()
+    change = rows([("c3", -3), ("new", 1)])
+    parts = table.parts_of(change)
+    for _ in range(2):  # the second time as after a stop: no effect
+        KT.upsert(table, change, change.select("customer_ID"), parts, 1)
+    want = {f"c{i}": i for i in range(40)} | {"c3": -3, "new": 1}
+    assert sorted(table.read().collect()) == sorted(want.items())
+    kept = set(before) & set(table.read().inputFiles())
+    assert len(kept) == len([f for f in before if int(f.split("key_part=")[1].split("/")[0]) not in parts]) > 0
+    assert sorted(table.read(upto=0).collect()) == sorted(first.collect())
+
+
+def test_appended_partitions_are_merged_when_they_have_many_pieces(spark):
+    table = KT.KeyedTable(spark, tempfile.mkdtemp(prefix="run-") + "/table", "k", partitions=2, max_pieces=2)
+    for batch in range(4):
+        table.append(spark.createDataFrame([(k, batch) for k in range(6)], "k int, v int"), batch)
+    assert sorted(table.read().collect()) == [(k, b) for k in range(6) for b in range(4)]
+    assert len({f.rsplit("/", 1)[0] for f in table.read().inputFiles()}) <= 2 * 2
