@@ -120,3 +120,14 @@ def test_hot_customer_with_ids_over_the_whole_range_and_in_clusters(spark, sf001
     for df in (spread, far):  # one far id must not push the others into one bucket
         sizes = [r["count"] for r in CF.positioned(df, spec, ["P_2"], policy).hot.groupBy("bucket").count().collect()]
         assert len(sizes) > 5 and max(sizes) <= 20
+
+
+def test_statistics_of_a_large_feed_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    feed = spark.range(6_000).selectExpr(  # made-up statements, three per customer
+        "id AS statement_id", "CAST(id % 2000 AS STRING) AS customer_ID", "'2017-03-09' AS S_2", "CAST(id AS FLOAT) AS P_2")
+    rows = lambda: CF.positioned(feed, PRESET, ["P_2"]).normal.select("customer_ID", "rn", "n", F.spark_partition_id().alias("task"))
+    want = sorted(tuple(r)[:3] for r in rows().collect())
+    monkeypatch.setattr(CF, "VALUES_PER_TASK", 200)
+    got = rows().collect()
+    assert sorted(tuple(r)[:3] for r in got) == want
+    assert max(pd.Series([r.task for r in got]).value_counts()) < 400
