@@ -63,3 +63,9 @@ def test_a_stalled_fit_ends_early(inputs):
     cv = fit((same, folds), settings, tempfile.mkdtemp(prefix="run-"))
     assert [m["best_rounds"] for m in cv.meta] == [1, 1]
     assert [len(TR.gbt_of(m).treeWeights) for m in cv.models] == [4, 4]
+
+
+def test_partitions_of_a_fit_follow_cores_until_tasks_are_full():
+    assert TR.fit_partitions(0, 12, 5) == TR.fit_partitions(900, 12, 5) == 1
+    assert TR.fit_partitions(90_000, 12, 5) == TR.fit_partitions(300_000, 12, 5) == 3
+    assert TR.fit_partitions(1_000_000, 12, 5) == 10
