@@ -12,16 +12,23 @@ time, Parquet statistics exclude nearly all of the table.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.functions.dates import statement_date
 from panelcraft.operators.statements import distinct_statements, failing_rows, repeated_ids
+from panelcraft.sources import sinks
 from panelcraft.sources.schemas import statement_schema
 from panelcraft.spec import PRESET, PanelSpec
 from panelcraft.streaming import batches
 
+# A backlog is taken in at most so many batches.  A batch may touch every customer
+# stored so far, so with a fixed number of files each, work would grow with the
+# square of the feed.
+BACKLOG_BATCHES = 4
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -47,8 +54,14 @@ class StreamPaths:
 
 
 def statement_stream(spark: SparkSession, folder: str, file_glob: str,
-                     spec: PanelSpec = PRESET, files_per_batch: int = 1) -> DataFrame:
-    """The feed's files under ``folder`` matching ``file_glob``, as a stream."""
+                     spec: PanelSpec = PRESET, files_per_batch: int | None = None) -> DataFrame:
+    """The feed's files under ``folder`` matching ``file_glob``, as a stream.
+
+    By default, a batch takes an even share of the files there are now.
+    """
+    if files_per_batch is None:
+        files = [name for name, _, _ in sinks.file_listing(spark, folder) if fnmatch(name, file_glob)]
+        files_per_batch = max(1, -(-len(files) // BACKLOG_BATCHES))
     return (spark.readStream.schema(statement_schema(spec))
             .option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", files_per_batch)

@@ -109,3 +109,16 @@ def test_appended_partitions_are_merged_when_they_have_many_pieces(spark):
         table.append(spark.createDataFrame([(k, batch) for k in range(6)], "k int, v int"), batch)
     assert sorted(table.read().collect()) == [(k, b) for k in range(6) for b in range(4)]
     assert len({f.rsplit("/", 1)[0] for f in table.read().inputFiles()}) <= 2 * 2
+
+
+def test_a_backlog_of_many_files_is_taken_in_few_batches(spark, odd):
+    folder = Path(tempfile.mkdtemp(prefix="run-"))
+    table = pq.read_table(f"{odd}/train_statements.parquet").slice(0, 22)
+    for i in range(11):
+        pq.write_table(table.slice(2 * i, 2), folder / f"part-{i}.parquet")
+    sizes = []
+    stream = ING.statement_stream(spark, str(folder), "part-*.parquet")
+    (stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+     .option("checkpointLocation", tempfile.mkdtemp(prefix="run-"))
+     .trigger(availableNow=True).start().awaitTermination())
+    assert sum(sizes) == 22 and len(sizes) == ING.BACKLOG_BATCHES
