@@ -25,6 +25,16 @@ def test_feature_build_has_no_python_and_one_wide_exchange(spark, sf0001):
     assert "IsNotNull(customer_ID)" in plan
 
 
+def test_dates_are_parsed_once_per_statement_not_per_value(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = physical(jobs.middle_statements(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    after, generator, before = plan.partition("Generate ")
+    assert generator and "regexp_replace" in before and "regexp_replace" not in after
+
+
 def test_metrics_do_not_rank_in_one_task(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
