@@ -26,8 +26,8 @@ from panelcraft.streaming import batches
 
 # A backlog is taken in at most so many batches.  A batch may touch every customer
 # stored so far, so with a fixed number of files each, work would grow with the
-# square of the feed.
-BACKLOG_BATCHES = 4
+# square of the feed.  With two, no statement is worked on more than twice.
+BACKLOG_BATCHES = 2
 
 
 @dataclass(frozen=True)
